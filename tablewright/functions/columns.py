@@ -32,3 +32,14 @@ def minutes_between(start: Column, end: Column) -> Column:
 def start_of_day(date_col: Column) -> Column:
     """Midnight at the start of a date, as a timestamp without time zone."""
     return F.to_timestamp_ntz(date_col.cast("string"))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep ``df``'s column expressions evaluated once per row.
+
+    Filters on derived columns are otherwise pushed below the projection with the column
+    expressions substituted in, repeating costly per-row work (such as splitting a CSV line)
+    for every reference. Passing the row through a one-element generator stops that
+    substitution; it adds no shuffle and no copy of the data.
+    """
+    return df.select(F.inline(F.array(F.struct(*[col(c) for c in df.columns]))))
