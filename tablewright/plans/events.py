@@ -309,3 +309,21 @@ SELECT employee_id, leave_start, leave_end,
        (epoch_us(leave_end) - epoch_us(leave_start)) / 3600000000.0 AS duration_hours
 FROM p
 """
+
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM employee_events"
+
+TRAINING_DAILY_WINDOWS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, lower(event_type) AS t, event_time, received_at,
+                  department, payload
+           FROM employee_events
+           WHERE lower(event_type) IN ('training_started', 'training_completed')
+             AND received_at <= event_time + INTERVAL 48 HOUR),
+h AS (SELECT event_id, CAST(payload ->> '$.hours' AS DOUBLE) AS hours FROM e
+      WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+        AND json_type(payload, '$.hours') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
+SELECT date_trunc('day', event_time) AS window_start, department,
+       count(*) FILTER (WHERE t = 'training_started') AS n_started,
+       count(*) FILTER (WHERE t = 'training_completed') AS n_completed,
+       coalesce(sum(hours) FILTER (WHERE t = 'training_completed'), 0) AS hours_completed
+FROM e LEFT JOIN h USING (event_id) GROUP BY 1, 2
+"""
