@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-_TOKEN = rf"(?:^|,)({_FIELD})"
+# Applied to the line with a comma put in front, so every field match starts at a comma and is
+# never empty (an empty match would make the scan skip the next character).
+_TOKEN = rf",({_FIELD})"
 
 BOM = "\ufeff"
 INT_TEXT = r"^ *[+-]?[0-9]+ *$"
@@ -38,12 +40,12 @@ def splits(stripped: Column) -> Column:
 
 def tokens(stripped: Column) -> Column:
     """The raw fields of a line, quotes still on; NULL when the line does not split."""
-    return F.when(splits(stripped), F.regexp_extract_all(stripped, F.lit(_TOKEN), 1))
+    return F.when(splits(stripped), loose_tokens(stripped))
 
 
 def loose_tokens(stripped: Column) -> Column:
     """The raw fields found in a line, without requiring the whole line to be well formed."""
-    return F.regexp_extract_all(stripped, F.lit(_TOKEN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), stripped), F.lit(_TOKEN), 1)
 
 
 def is_quoted(token: Column) -> Column:

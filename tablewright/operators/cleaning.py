@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
@@ -30,13 +30,12 @@ def fill_nulls(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     })
 
 
-def _pick_one(df: DataFrame, keys: Sequence[str], pick, order_first: Sequence[Column] = ()) \
-        -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*order_first, *[col(c).alias(c) for c in others])
-    picked = df.groupBy(*[col(k) for k in keys]).agg(pick(packed).alias("_row"))
-    return picked.select(*[col(k) for k in keys], *[F.col("_row." + f"`{c}`").alias(c)
-                                                     for c in others]).select(*df.columns)
+def _unpack(picked: DataFrame, keys: Sequence[str], others: Sequence[str],
+            columns: Sequence[str]) -> DataFrame:
+    """Expand the picked ``_row`` struct back into the original columns and order."""
+    expanded = picked.select(*[col(k) for k in keys],
+                             *[F.col(f"_row.`{c}`").alias(c) for c in others])
+    return expanded.select(*[col(c) for c in columns])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +48,10 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         raise ValueError("dedup needs at least one key column")
     if len(keys) == len(df.columns):
         return df.distinct()
-    return _pick_one(df, keys, F.min)
+    others = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[col(c).alias(c) for c in others])
+    picked = df.groupBy(*[col(k) for k in keys]).agg(F.min(packed).alias("_row"))
+    return _unpack(picked, keys, others, df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
@@ -63,5 +65,4 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     rest = [c for c in others if c not in lead]
     packed = F.struct(*[col(c).alias(c) for c in lead], *[col(c).alias(c) for c in rest])
     picked = df.groupBy(*[col(k) for k in keys]).agg(F.max(packed).alias("_row"))
-    return picked.select(*[col(k) for k in keys],
-                         *[F.col(f"_row.`{c}`").alias(c) for c in others]).select(*df.columns)
+    return _unpack(picked, keys, others, df.columns)
