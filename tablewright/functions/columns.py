@@ -42,4 +42,9 @@ def computed_once(df: DataFrame) -> DataFrame:
     for every reference. Passing the row through a one-element generator stops that
     substitution; it adds no shuffle and no copy of the data.
     """
-    return df.select(F.inline(F.array(F.struct(*[col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
+
+
+def sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -64,3 +64,14 @@ def field_text(token: Column) -> Column:
 def header_names(stripped_header: Column) -> Column:
     """Header names: the header line split at every comma."""
     return F.split(stripped_header, ",", -1)
+
+
+def field_text_sql(token: str) -> str:
+    """SQL text of :func:`field_text` for the token expression ``token``.
+
+    Wide parsers build their per-column expressions as SQL text, so a projection of many
+    columns is one call to the JVM rather than one per function.
+    """
+    return (f"CASE WHEN startswith({token}, '\"') "
+            f"THEN regexp_replace(substring({token}, 2, greatest(length({token}) - 2, 0)), "
+            f"'\"\"', '\"') WHEN {token} = '' THEN NULL ELSE {token} END")
