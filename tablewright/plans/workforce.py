@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright import schemas
 from tablewright.functions.columns import month_text
 from tablewright.operators.cleaning import dedup_by_key, fill_nulls, latest_per_key
+from tablewright.operators.quantiles import exact_percentiles
 from tablewright.operators.reference import bounded_broadcast, canonical_or, join_canonical
 from tablewright.session import new_work_dir
 from tablewright.sources.parquet import write_parquet_overwrite
@@ -140,31 +141,11 @@ def region_department_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "avg_training_score")
 
 
-def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
-                             fractions: dict[str, tuple[int, int]]) -> DataFrame:
-    """Exact nearest-rank percentiles per group: the smallest value v with at least
-    ``num/den`` of the group's values at most v.
-
-    Values are first counted per distinct (group, value), so the ordered running count only
-    sees distinct values, never every row of a large group.
-    """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(group)
-    running = counts.select(group, value, F.sum("_n").over(w_run).alias("_cum"),
-                            F.sum("_n").over(w_all).alias("_total"))
-    aggs = [F.first("_total").alias("n_scores")]
-    for name, (num, den) in fractions.items():
-        reached = F.col("_cum") * den >= F.col("_total") * num
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return running.groupBy(group).agg(*aggs)
-
-
 def training_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     pop = current_employees(spark, tables_dir)
     scores = pop.select("department", _clean_score().alias("score")).where("score IS NOT NULL")
-    return nearest_rank_percentiles(scores, "department", "score",
-                                    {"p50": (1, 2), "p90": (9, 10)})
+    exact = exact_percentiles(scores, "department", "score", {"p50": (1, 2), "p90": (9, 10)})
+    return exact.select("department", F.col("n_values").alias("n_scores"), "p50", "p90")
 
 
 def top_scorers_per_department(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:

@@ -125,3 +125,24 @@ def test_clean_stage_write_and_recheck(spark, scratch):
     assert run.rows_written == 11
     assert run.null_profile["education_null"] == 3
     assert spark.read.parquet(scratch).where(F.col("education").isNull()).count() == 0
+
+
+def test_exact_percentiles_match_sorting(spark):
+    import random
+    from tablewright.operators.quantiles import exact_percentiles
+    rng = random.Random(5)
+    rows = [(g, float(rng.choice([rng.randint(0, 50), rng.random() * 100])))
+            for g in ("a", "b", "c") for _ in range(rng.randint(1, 3000))]
+    rows += [("d", 7.0)] * 40 + [("d", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n_values"], r["p50"], r["p90"]) for r in
+           exact_percentiles(df, "g", "v", {"p50": (1, 2), "p90": (9, 10)}, accuracy=100)
+           .collect()}
+    for g in {r[0] for r in rows}:
+        vs = sorted(v for k, v in rows if k == g)
+        n = len(vs)
+
+        def nearest(num, den):
+            return next(v for i, v in enumerate(vs, 1) if i * den >= n * num)
+
+        assert got[g] == (n, nearest(1, 2), nearest(9, 10))
