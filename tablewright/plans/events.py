@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright import schemas
 from tablewright.functions.columns import hours_between, month_text
 from tablewright.functions.json import number_member, parse_object, string_member
-from tablewright.plans.workforce import current_employees
+from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, current_employees
 from tablewright.sources.tables import read_table
 
 
@@ -327,3 +327,13 @@ SELECT date_trunc('day', event_time) AS window_start, department,
        coalesce(sum(hours) FILTER (WHERE t = 'training_completed'), 0) AS hours_completed
 FROM e LEFT JOIN h USING (event_id) GROUP BY 1, 2
 """
+
+
+EMPLOYEE_TRAINING_ENRICHMENT_SQL = CURRENT_EMPLOYEES_SQL + """,
+done AS (SELECT DISTINCT event_id, employee_id, event_time, score FROM employee_events
+         WHERE lower(event_type) = 'training_completed')
+SELECT pop.employee_id, pop.department, count(done.event_id) AS n_completed,
+       avg(done.score) AS avg_event_score, max(done.event_time) AS last_completed_at
+FROM pop LEFT JOIN done ON done.employee_id = pop.employee_id
+GROUP BY pop.employee_id, pop.department
+"""

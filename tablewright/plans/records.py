@@ -308,3 +308,13 @@ FROM range(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)
 WHERE CAST(d AS DATE) NOT IN (SELECT extract_date FROM employee_records
                               WHERE extract_date IS NOT NULL)
 """
+
+
+CONFLICTING_DUPLICATES_SQL = "SELECT employee_id, department, count(*) AS n_rows, " \
+    "count(DISTINCT (" + ", ".join(RECORD_COLUMNS) + ")) AS n_versions, list_filter([" + \
+    ", ".join(f"CASE WHEN count(DISTINCT {c}) + CAST(count(*) > count({c}) AS INTEGER) > 1 "
+              f"THEN '{c}' END" for c in RECORD_COLUMNS
+              if c not in ("employee_id", "department")) + \
+    "], lambda x: x IS NOT NULL) AS differing_columns FROM employee_records " \
+    "GROUP BY employee_id, department HAVING count(DISTINCT (" + ", ".join(RECORD_COLUMNS) + \
+    ")) >= 2"
