@@ -15,6 +15,7 @@ from tablewright.functions.columns import hours_between, month_text
 from tablewright.functions.json import number_member, parse_object, string_member
 from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, current_employees
 from tablewright.sources.tables import read_table
+from tablewright.streaming.events import consumer_view
 
 
 def _events(spark, tables_dir):
@@ -235,24 +236,12 @@ def employee_training_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def hr_event_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the HR event stream as a batch: each event once, with its payload parsed.
-
-    This is the consumer's view of the stream: redeliveries removed, event type normalised to
-    lower case, lateness in hours and the typed payload members alongside each event.
-    """
-    events = _events(spark, tables_dir)
-    ev = distinct_events(events, "employee_id", "event_type", "event_time", "received_at",
-                         "department", "score", "payload", "producer")
-    obj = parse_object(F.col("payload"))
-    return ev.select(
-        "event_id", "employee_id", "event_type", "event_time", "received_at", "department",
-        "score", "producer",
-        hours_between(F.col("event_time"), F.col("received_at")).alias("lateness_hours"),
-        obj.isNotNull().alias("payload_ok"),
-        string_member(obj, "course").alias("course"),
-        number_member(obj, "hours").alias("hours"),
-        string_member(obj, "channel").alias("channel"))
-
+    """The event consumer's view of the whole event table, computed as one batch: each event
+    once, with lower-case type, lateness in hours and typed payload members. The streaming
+    consumer (``streaming.events.run_event_consumer``) produces the same rows incrementally."""
+    return consumer_view(distinct_events(
+        _events(spark, tables_dir), "employee_id", "event_type", "event_time", "received_at",
+        "department", "score", "payload", "producer"))
 
 EVENT_PAYLOAD_PARSE_SQL = """
 WITH e AS (SELECT DISTINCT event_id, payload FROM employee_events WHERE payload IS NOT NULL),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.json import number_member, parse_object
+from tablewright.functions.columns import hours_between
+from tablewright.functions.json import number_member, parse_object, string_member
 from tablewright.streaming.common import run, write_batch
 
 LATENESS_LIMIT_HOURS = 48
@@ -25,22 +26,58 @@ def event_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.load(source_dir)
 
 
-def dedup_events(stream: DataFrame) -> DataFrame:
-    """Each event_id once. The seen ids live in the checkpointed state store (no watermark:
-    a redelivery is dropped however late it comes)."""
-    return stream.dropDuplicates(["event_id"])
+def dedup_events(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Each event_id once.
+
+    By default every seen id stays in the checkpointed state store, so a redelivery is dropped
+    however late it comes (state grows with the number of events; use the RocksDB state store
+    provider at scale). When the producer guarantees that redeliveries arrive within
+    ``redelivery_horizon`` (for example ``"14 days"``) of the first delivery's ``received_at``,
+    ids are forgotten after that horizon and the state stays bounded.
+    """
+    if redelivery_horizon is None:
+        return stream.dropDuplicates(["event_id"])
+    return (stream.withWatermark("received_at", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"]))
 
 
 def run_event_dedup(spark: SparkSession, source_dir: str, schema: T.StructType, sink_dir: str,
-                    checkpoint_dir: str, files_per_batch: int | None = None) -> None:
+                    checkpoint_dir: str, files_per_batch: int | None = None,
+                    redelivery_horizon: str | None = None) -> None:
     """Process all events present in ``source_dir``, appending first deliveries to the
     Parquet sink ``sink_dir``. The file sink's log makes every batch land exactly once."""
-    out = dedup_events(event_stream(spark, source_dir, schema, files_per_batch))
+    out = dedup_events(event_stream(spark, source_dir, schema, files_per_batch),
+                       redelivery_horizon)
     run(lambda: out.writeStream.format("parquet").outputMode("append")
         .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True).start())
 
 
+def consumer_view(events: DataFrame) -> DataFrame:
+    """What the event consumer keeps of each event: event type in lower case, lateness in
+    hours, and the typed payload members beside the event's own columns."""
+    obj = parse_object(F.col("payload"))
+    return events.select(
+        "event_id", "employee_id", F.lower("event_type").alias("event_type"), "event_time",
+        "received_at", "department", "score", "producer",
+        hours_between(F.col("event_time"), F.col("received_at")).alias("lateness_hours"),
+        obj.isNotNull().alias("payload_ok"),
+        string_member(obj, "course").alias("course"),
+        number_member(obj, "hours").alias("hours"),
+        string_member(obj, "channel").alias("channel"))
+
+
+def run_event_consumer(spark: SparkSession, source_dir: str, schema: T.StructType,
+                       sink_dir: str, checkpoint_dir: str,
+                       files_per_batch: int | None = None) -> None:
+    """The HR event consumer: read the event stream, drop redeliveries, parse payloads and
+    append the consumer's view of each event to a Parquet table, exactly once."""
+    fresh = dedup_events(event_stream(spark, source_dir, schema, files_per_batch))
+    run(lambda: consumer_view(fresh).writeStream.format("parquet").outputMode("append")
+        .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True).start())
+
+
 def training_day_contributions(events: DataFrame) -> DataFrame:
     """Per (day window, department): counted training starts, completions and completed
     hours of the given (already de-duplicated) events.

@@ -78,3 +78,14 @@ def test_change_stream_never_lets_an_older_change_win(spark, scratch):
     got = {r["employee_id"]: (r["department"], r["last_commit_seq"])
            for r in stream_changes.current_table(spark, target, applied).collect()}
     assert got == {1: ("Ops", 20), 2: ("HR", 15)}
+
+
+def test_event_dedup_with_a_redelivery_horizon_keeps_state_bounded(spark, scratch):
+    rows = [[_event(1, "hire"), _event(2, "exit")], [_event(1, "hire"), _event(40, "hire")],
+            [_event(2, "exit"), _event(41, "exit")]]
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt"
+    _drop_files(spark, rows, EVENT_SCHEMA, src, 0)
+    stream_events.run_event_dedup(spark, src, spark.createDataFrame([], EVENT_SCHEMA).schema,
+                                  sink, ckpt, files_per_batch=1, redelivery_horizon="3 days")
+    ids = sorted(r["event_id"] for r in spark.read.parquet(sink).collect())
+    assert ids == [1, 2, 40, 41]
