@@ -37,8 +37,10 @@ def dedup_events(stream: DataFrame, redelivery_horizon: str | None = None) -> Da
     """
     if redelivery_horizon is None:
         return stream.dropDuplicates(["event_id"])
-    return (stream.withWatermark("received_at", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+    # Watermarks need a time-zone-aware timestamp; arrival time is only compared with itself.
+    return (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+            .withWatermark("_arrival", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"]).drop("_arrival"))
 
 
 def run_event_dedup(spark: SparkSession, source_dir: str, schema: T.StructType, sink_dir: str,
