@@ -226,6 +226,32 @@ def transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_moves")))
 
 
+def department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's department spells from the extracts alone.
+
+    Rows are ordered as for the transfer matrix (extract date, load time, canonical
+    department; exact copies once); consecutive rows in the same canonical department form one
+    spell. ``valid_to`` is the extract date that starts the next spell (NULL for the current
+    one). An employee has one spell more than the moves the transfer matrix counts for them.
+    """
+    rows = numbered(_records(spark, tables_dir)).distinct()
+    mapped = with_department(rows, _departments(spark, tables_dir), unmatched=None) \
+        .where(F.col("department").isNotNull()) \
+        .select("employee_id", "department", "extract_date", "loaded_at")
+    w = Window.partitionBy("employee_id").orderBy("extract_date", "loaded_at", "department")
+    starts = (F.lag("department").over(w).isNull()
+              | (F.lag("department").over(w) != F.col("department")))
+    spells = mapped.withColumn(
+        "spell", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_spell = spells.groupBy("employee_id", "spell", "department").agg(
+        F.min("extract_date").alias("valid_from"), F.count(F.lit(1)).alias("n_extracts"))
+    nxt = Window.partitionBy("employee_id").orderBy("spell")
+    return per_spell.select(
+        "employee_id", F.col("spell").cast("int").alias("spell"), "department", "valid_from",
+        F.lead("valid_from").over(nxt).alias("valid_to"), "n_extracts",
+        F.lead("valid_from").over(nxt).isNull().alias("is_current"))
+
+
 def inactive_department_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record rows naming a department the reference marks inactive, per month."""
     departments = _departments(spark, tables_dir)
@@ -437,3 +463,26 @@ m AS (
 SELECT from_department, to_department, count(*) AS n_moves FROM m
 WHERE from_department IS NOT NULL AND from_department <> to_department GROUP BY 1, 2
 """
+
+DEPARTMENT_HISTORY_SQL = "WITH " + CANONICAL_LOOKUP_SQL + """,
+r AS (
+  SELECT DISTINCT e.*, lookup.canonical FROM employee_records e JOIN lookup
+    ON lower(upper(regexp_replace(e.department, '^\\s+|\\s+$', '', 'g'))) = lookup.match_key
+  WHERE employee_id IS NOT NULL AND employee_id <> 9999999),
+o AS (
+  SELECT employee_id, canonical, extract_date,
+         lag(canonical) OVER w AS prev, row_number() OVER w AS pos
+  FROM r WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date, loaded_at, canonical)),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR prev <> canonical THEN 1 ELSE 0 END)
+              OVER (PARTITION BY employee_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS spell
+  FROM o),
+g AS (
+  SELECT employee_id, spell, canonical AS department, min(extract_date) AS valid_from,
+         count(*) AS n_extracts
+  FROM s GROUP BY employee_id, spell, canonical)
+SELECT employee_id, CAST(spell AS INTEGER) AS spell, department, valid_from,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY spell) AS valid_to, n_extracts,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY spell) IS NULL AS is_current
+FROM g
+"""

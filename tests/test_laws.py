@@ -112,3 +112,12 @@ def test_roster_conflicting_ids_match_a_count_of_pairs(spark, sf01):
     got = {r["employee_id"]: (r["n_rows"], r["n_names"], r["n_ages"])
            for r in roster.roster_conflicting_ids(spark, sf01).collect()}
     assert got == want
+
+
+def test_department_history_agrees_with_transfer_matrix(spark, sf01):
+    spells = workforce.department_history(spark, sf01)
+    moves = workforce.transfer_matrix(spark, sf01).agg(F.sum("n_moves")).first()[0]
+    per_emp = spells.groupBy("employee_id").count().agg(F.sum(F.col("count") - 1)).first()[0]
+    assert per_emp == moves
+    assert spells.where("is_current").groupBy("employee_id").count() \
+        .where("count <> 1").count() == 0
