@@ -65,7 +65,9 @@ class RatingModel:
 
 def fit_rating_model(records: DataFrame, model_path: str, seed: int = 7) -> RatingModel:
     """Fit the rating classifier on rated rows (1..5), holding out a fifth to report accuracy
-    next to the held-out share of the most frequent rating. Reproducible for a given seed."""
+    next to the held-out share of the most frequent rating. Reproducible for a given seed.
+    The fitted pipeline is saved at ``model_path`` and the report beside it
+    (``<model_path>-metrics``)."""
     rated = _prepare(records.where(F.col("previous_year_rating").between(1, 5))) \
         .withColumn("label", (F.col("previous_year_rating") - 1).cast("double"))
     train, held_out = rated.randomSplit([0.8, 0.2], seed=seed)
@@ -79,6 +81,10 @@ def fit_rating_model(records: DataFrame, model_path: str, seed: int = 7) -> Rati
         (F.max("count") / F.sum("count")).alias("share")).first()
     majority = float(shares["share"] or 0.0)
     model.write().overwrite().save(model_path)
+    spark = records.sparkSession
+    (spark.createDataFrame([(float(accuracy), majority, seed)],
+                           "held_out_accuracy double, majority_share double, seed int")
+     .write.mode("overwrite").json(f"{model_path}-metrics"))
     log.info("rating model: held-out accuracy %.4f, majority share %.4f", accuracy, majority)
     return RatingModel(model, accuracy, majority, model_path)
 
