@@ -12,6 +12,7 @@ def col(name: str) -> Column:
 
 
 def type_of(df: DataFrame, name: str) -> str:
+    """The Spark SQL type name of a column."""
     return df.schema[name].dataType.simpleString()
 
 
@@ -26,6 +27,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
+    """``end - start`` in minutes as a double, exact to the microsecond and time-zone free."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
 
 

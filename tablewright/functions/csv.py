@@ -30,6 +30,7 @@ def strip_line(line: Column, first: Column) -> Column:
 
 
 def is_blank(stripped: Column) -> Column:
+    """A line holding nothing once its carriage return is removed."""
     return stripped == ""
 
 
@@ -49,6 +50,7 @@ def loose_tokens(stripped: Column) -> Column:
 
 
 def is_quoted(token: Column) -> Column:
+    """A raw field that was enclosed in double quotes."""
     return token.startswith('"')
 
 

@@ -48,4 +48,5 @@ def join_canonical(df: DataFrame, departments: DataFrame, column: str = "departm
 
 
 def canonical_or(default: str) -> Column:
+    """The canonical department, or ``default`` when the row matched none."""
     return F.coalesce(F.col("canonical"), F.lit(default))

@@ -54,6 +54,7 @@ def merge_changes(target: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def employee_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into the current employee table (latest extract row per employee)."""
     target = latest_records(read_table(spark, tables_dir, "employee_records"))
     decided = deciding_changes(distinct_changes(read_table(spark, tables_dir,
                                                            "employee_changes")))
@@ -79,6 +80,7 @@ def scd2_history(changes: DataFrame) -> DataFrame:
 
 
 def employee_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of each employee's attributes from the change feed."""
     return scd2_history(distinct_changes(read_table(spark, tables_dir, "employee_changes")))
 
 

@@ -97,6 +97,8 @@ def parse_payloads(events: DataFrame) -> DataFrame:
 
 
 def event_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed payload members of each distinct event, flagging payloads that are not JSON
+    objects."""
     return parse_payloads(_events(spark, tables_dir))
 
 
@@ -120,6 +122,7 @@ def training_completion_funnel(spark: SparkSession, tables_dir: str) -> DataFram
 # Workforce movements
 
 def monthly_hires_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct employees hired and leaving per month and department, and the net change."""
     ev = by_employees(distinct_events(_events(spark, tables_dir), "employee_id", "event_type",
                                       "event_time", "department"))
     moves = (ev.where(F.col("event_type").isin("hire", "exit"))

@@ -22,6 +22,7 @@ def pending_files(manifest: DataFrame) -> DataFrame:
 
 
 def pending_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart plan: landing files whose latest delivery attempt is not processed yet."""
     return pending_files(read_table(spark, tables_dir, "load_manifest"))
 
 

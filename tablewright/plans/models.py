@@ -98,6 +98,8 @@ def predict_missing_ratings(model: PipelineModel, records: DataFrame) -> DataFra
 
 
 def rating_imputation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted ratings for every record row whose rating is missing, from a freshly fitted
+    model."""
     records = read_table(spark, tables_dir, "employee_records")
     fitted = fit_rating_model(records, new_work_dir(spark, "rating-model"))
     return predict_missing_ratings(fitted.model, records)

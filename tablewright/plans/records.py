@@ -36,6 +36,7 @@ def exact_duplicate_rows(records: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw record rows occurring more than once with identical values, with their copy counts."""
     return exact_duplicate_rows(_records(spark, tables_dir))
 
 
@@ -72,6 +73,7 @@ def conflicting_duplicates(records: DataFrame, keys=("employee_id", "department"
 
 
 def conflicting_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(employee_id, department) keys whose rows disagree, naming the columns that differ."""
     return conflicting_duplicates(_records(spark, tables_dir))
 
 
@@ -86,6 +88,7 @@ def cross_department_ids(records: DataFrame) -> DataFrame:
 
 
 def cross_department_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids recorded under more than one exact department text."""
     return cross_department_ids(_records(spark, tables_dir))
 
 
@@ -122,6 +125,7 @@ def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten employee ids with the most raw rows and their share of all rows."""
     return hot_keys(_records(spark, tables_dir).select("employee_id"))
 
 
@@ -143,6 +147,7 @@ NULL_PROFILE_SQL = "SELECT " + ", ".join(
 
 
 def column_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every raw record column: NULLs, distinct values, empty strings and NaN."""
     return column_profile(_records(spark, tables_dir))
 
 
@@ -158,6 +163,7 @@ CATEGORICAL_COLUMNS = ["department", "region", "education", "gender", "recruitme
 
 
 def column_value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent values of each categorical record column."""
     records = _records(spark, tables_dir).select(*CATEGORICAL_COLUMNS)
     return value_frequencies(records, CATEGORICAL_COLUMNS, top=5)
 
@@ -224,6 +230,7 @@ def quality_rule_violations(records: DataFrame) -> DataFrame:
 
 
 def records_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw record rows breaking each data-quality rule."""
     return quality_rule_violations(_records(spark, tables_dir))
 
 
@@ -266,6 +273,7 @@ def late_arrivals(records: DataFrame) -> DataFrame:
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract file: rows, rows loaded late, and the worst delay."""
     return late_arrivals(_records(spark, tables_dir))
 
 
@@ -299,6 +307,7 @@ def missing_dates(records: DataFrame, first: str = EXTRACT_SPAN[0],
 
 
 def missing_extract_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the extract span on which no record arrived."""
     return missing_dates(_records(spark, tables_dir))
 
 

@@ -50,6 +50,7 @@ def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row count of the raw records."""
     return row_count(_records(spark, tables_dir))
 
 

@@ -43,6 +43,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def latest_record_per_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of each numbered employee: their most recent extract row."""
     return latest_records(_records(spark, tables_dir))
 
 
@@ -102,6 +103,8 @@ def clean_with_canonical_departments(spark: SparkSession, tables_dir: str,
 # Summaries of current employees
 
 def department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canonical department: headcount, mean score, KPI rate, mean rating and awards of
+    current employees."""
     pop = current_employees(spark, tables_dir)
     rating = F.col("previous_year_rating")
     kpi = F.col("kpis_met_80")
@@ -142,6 +145,7 @@ def region_department_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of current employees' scores per canonical department."""
     pop = current_employees(spark, tables_dir)
     scores = pop.select("department", _clean_score().alias("score")).where("score IS NOT NULL")
     exact = exact_percentiles(scores, "department", "score", {"p50": (1, 2), "p90": (9, 10)})
@@ -164,6 +168,7 @@ def top_scorers_per_department(spark: SparkSession, tables_dir: str, top: int =
 
 
 def division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, departments and mean score of current employees per division."""
     pop = current_employees(spark, tables_dir)
     divisions = bounded_broadcast(_departments(spark, tables_dir)
                                   .select(F.col("dept_name").alias("department"), "division"))
@@ -268,6 +273,7 @@ def inactive_department_usage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def employee_extract_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: first and last extract seen, rows, extracts and departments."""
     rows = numbered(_records(spark, tables_dir))
     return rows.groupBy("employee_id").agg(
         F.min("extract_date").alias("first_seen"),

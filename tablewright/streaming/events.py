@@ -20,6 +20,7 @@ LATENESS_LIMIT_HOURS = 48
 
 def event_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet event files arriving in ``source_dir``."""
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
