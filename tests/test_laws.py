@@ -121,3 +121,20 @@ def test_department_history_agrees_with_transfer_matrix(spark, sf01):
     assert per_emp == moves
     assert spells.where("is_current").groupBy("employee_id").count() \
         .where("count <> 1").count() == 0
+
+
+def test_clean_employee_records_laws(spark, sf01, scratch):
+    from tablewright import schemas
+    from tablewright.operators.cleaning import fill_nulls
+    from tablewright.plans import clean
+    raw = read_table(spark, sf01, "employee_records")
+    out = clean.clean_employee_records(spark, sf01, scratch)
+    assert out.columns == raw.columns
+    assert [f.dataType for f in out.schema] == [f.dataType for f in raw.schema]
+    assert out.where("education IS NULL OR previous_year_rating IS NULL").count() == 0
+    assert out.count() == raw.select("employee_id", "department").distinct().count()
+    assert out.groupBy("employee_id", "department").count().where("count > 1").count() == 0
+    filled = fill_nulls(raw, schemas.EMPLOYEE_FILLS)
+    assert out.exceptAll(filled).count() == 0
+    again = clean.plan_clean(out).clean
+    assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
