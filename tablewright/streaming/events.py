@@ -83,10 +83,11 @@ def run_event_consumer(spark: SparkSession, source_dir: str, schema: T.StructTyp
 
 def training_day_contributions(events: DataFrame) -> DataFrame:
     """Per (day window, department): counted training starts, completions and completed
-    hours of the given (already de-duplicated) events.
+    hours of the given (already de-duplicated) events; works on a stream or a table.
 
-    An event counts only when it was received at most two days after it happened; the rule
-    is per event, so the result never depends on how the stream was batched.
+    An event counts only when it was received at most two days after it happened. The rule is
+    per event rather than a watermark, so the result never depends on arrival order or on how
+    the stream was batched.
     """
     kind = F.lower("event_type")
     counted = events.where(
@@ -103,26 +104,29 @@ def training_day_contributions(events: DataFrame) -> DataFrame:
 
 
 def run_training_windows(spark: SparkSession, source_dir: str, schema: T.StructType,
-                         partials_dir: str, checkpoint_dir: str,
-                         files_per_batch: int | None = None) -> None:
+                         windows_dir: str, checkpoint_dir: str,
+                         files_per_batch: int | None = None,
+                         redelivery_horizon: str | None = None) -> None:
     """Stream events into daily training windows.
 
-    Redeliveries are removed by checkpointed de-duplication state; every micro-batch then
-    adds its windows' contributions under its own batch id (idempotent on restart).
+    One checkpointed query: redeliveries are dropped by de-duplication state, and the window
+    counts are a streaming aggregation whose state is one row per (day, department). Each
+    micro-batch emits the complete window table, written under its batch id; a re-run batch
+    rewrites its own version, so every version is exact.
     """
-    fresh = dedup_events(event_stream(spark, source_dir, schema, files_per_batch))
+    fresh = dedup_events(event_stream(spark, source_dir, schema, files_per_batch),
+                         redelivery_horizon)
+    windows = training_day_contributions(fresh)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(training_day_contributions(batch), partials_dir, batch_id)
+        write_batch(batch, windows_dir, batch_id)
 
-    run(lambda: fresh.writeStream.foreachBatch(per_batch)
+    run(lambda: windows.writeStream.outputMode("complete").foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def training_windows_table(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """The daily windows: all batches' contributions added up per window and department."""
-    return (spark.read.parquet(partials_dir)
-            .groupBy("window_start", "department")
-            .agg(F.sum("n_started").cast("long").alias("n_started"),
-                 F.sum("n_completed").cast("long").alias("n_completed"),
-                 F.sum("hours_completed").alias("hours_completed")))
+def training_windows_table(spark: SparkSession, windows_dir: str) -> DataFrame:
+    """The newest complete version of the daily training windows."""
+    versions = spark.read.parquet(windows_dir)
+    newest = versions.agg(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
