@@ -1,6 +1,6 @@
 """Command line: run the pipeline or any report under ``spark-submit``.
 
-    spark-submit --py-files tablewright.zip -m tablewright full-refresh \\
+    spark-submit --py-files tablewright.zip tablewright/cli.py full-refresh \\
         --landing s3://hr/landing --work s3://hr/work --postgres-env
     python -m tablewright report department_summary --tables s3://hr/tables --out s3://hr/out
 
