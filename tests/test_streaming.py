@@ -50,11 +50,11 @@ def test_training_windows_apply_the_lateness_rule_per_event(spark, scratch):
              _event(3, "training_completed", hours_late=49.0)],
             [_event(2, "Training_Completed"), _event(30, "training_completed",
                                                      payload='{"hours":"x"}')]]
-    src, parts, ckpt = f"{scratch}/src", f"{scratch}/parts", f"{scratch}/ckpt"
+    src, windows, ckpt = f"{scratch}/src", f"{scratch}/windows", f"{scratch}/ckpt"
     _drop_files(spark, rows, EVENT_SCHEMA, src, 0)
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
-    stream_events.run_training_windows(spark, src, schema, parts, ckpt, files_per_batch=1)
-    got = sorted(tuple(r) for r in stream_events.training_windows_table(spark, parts).collect())
+    stream_events.run_training_windows(spark, src, schema, windows, ckpt, files_per_batch=1)
+    got = sorted(tuple(r) for r in stream_events.training_windows_table(spark, windows).collect())
     assert got == [(dt.datetime(2025, 3, 1), "Sales", 1, 1, 2.0),
                    (dt.datetime(2025, 3, 2), "Sales", 0, 1, 0.0)]
 
