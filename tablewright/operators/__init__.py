@@ -1,0 +1 @@
+"""Reusable DataFrame-to-DataFrame steps: filling, deduplication, profiles, mappings."""

@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming versions of the incremental jobs."""
