@@ -71,8 +71,8 @@ def fit_rating_model(records: DataFrame, model_path: str, seed: int = 7) -> Rati
     rated = _prepare(records.where(F.col("previous_year_rating").between(1, 5))) \
         .withColumn("label", (F.col("previous_year_rating") - 1).cast("double"))
     train, held_out = rated.randomSplit([0.8, 0.2], seed=seed)
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40,
-                                    maxDepth=8, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20,
+                                    maxDepth=6, seed=seed)
     model = Pipeline(stages=[*_features_pipeline(), forest]).fit(train)
     scored = model.transform(held_out)
     accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy") \
