@@ -39,15 +39,23 @@ def build_session(master: str | None = None, app_name: str = "tablewright",
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True when every task runs in this process (a ``local`` master)."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset
-    (a local test session) is a fresh temporary folder chosen and set.
+    On a cluster this setting must name storage every executor can reach; a job refuses to
+    run without it. Only in a local session with the setting unset is a fresh temporary
+    folder chosen and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         root = tempfile.mkdtemp(prefix="tablewright-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
