@@ -51,15 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     run without it. Only in a local session with the setting unset is a fresh temporary
     folder chosen and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            if not is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -19,8 +19,9 @@ def spark():
     session = build_session("local[4]", app_name="tablewright-tests", shuffle_partitions=4,
                             extra_conf={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablewright-test-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+            and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-test-"))
     yield session
 
 
