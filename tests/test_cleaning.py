@@ -146,3 +146,20 @@ def test_exact_percentiles_match_sorting(spark):
             return next(v for i, v in enumerate(vs, 1) if i * den >= n * num)
 
         assert got[g] == (n, nearest(1, 2), nearest(9, 10))
+
+
+def test_clean_run_leaves_its_reports(spark, scratch):
+    run = run_clean_stage(edge(spark), scratch)
+    dupes = {r["employee_id"]: r["n_rows"]
+             for r in spark.read.parquet(f"{run.reports_path}/duplicate_ids").collect()}
+    assert dupes == {5: 2, 6: 2, 7: 2, 8: 2, None: 2}
+    profile = spark.read.parquet(f"{run.reports_path}/null_profile").first()
+    assert tuple(profile) == (2, 2, 3, 2)
+    assert tuple(spark.read.parquet(f"{run.reports_path}/null_recheck").first()) == (0, 0)
+
+
+def test_clean_run_on_empty_input(spark, scratch):
+    run = run_clean_stage(spark.createDataFrame([], SCHEMA), scratch)
+    assert run.rows_written == 0
+    assert tuple(spark.read.parquet(f"{run.reports_path}/null_profile").first()) == \
+        (None, None, None, None)
