@@ -7,7 +7,7 @@ max), which Spark computes partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schemas
@@ -104,24 +104,19 @@ GROUP BY employee_id HAVING count(DISTINCT department) >= 2
 def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` employee ids by row count with their share of all rows.
 
-    Counting is partial before the shuffle; the ranking is a per-task top-k merged once. The
-    table total is carried as one extra row beside the top rows, so no row is ever joined
-    against a broadcast scalar.
+    Counting is partial before the shuffle and the ranking is a per-task top-k merged once;
+    only the ``top`` rows are then numbered. The table total (NULL ids included) is a scalar
+    subquery.
     """
     counts = records.groupBy("employee_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = (counts.where(F.col("employee_id").isNotNull())
-              .orderBy(F.col("n_rows").desc(), F.col("employee_id").asc())
-              .limit(top).withColumn("_is_total", F.lit(False)))
-    total = counts.agg(F.sum("n_rows").alias("n_rows")).select(
-        F.lit(None).cast("bigint").alias("employee_id"), "n_rows", F.lit(True).alias("_is_total"))
-    both = ranked.unionByName(total)
-    whole = Window.partitionBy(F.lit(0))
-    rank_w = Window.partitionBy(F.lit(0)).orderBy(F.col("n_rows").desc(), F.col("employee_id"))
-    return (both.withColumn("_total", F.max(F.when(F.col("_is_total"), F.col("n_rows")))
-                            .over(whole))
-            .where(~F.col("_is_total"))
-            .select(F.row_number().over(rank_w).alias("rank"), "employee_id", "n_rows",
-                    (F.col("n_rows") / F.col("_total")).alias("share")))
+    total = records.agg(F.count(F.lit(1))).scalar()
+    leaders = (counts.where(F.col("employee_id").isNotNull())
+               .orderBy(F.col("n_rows").desc(), F.col("employee_id").asc()).limit(top))
+    ordered = leaders.agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("n_rows")).alias("_desc"), "employee_id", "n_rows"))).alias("_top"))
+    return (ordered.select(F.posexplode("_top").alias("_pos", "_row"))
+            .select((F.col("_pos") + 1).cast("int").alias("rank"), "_row.employee_id",
+                    "_row.n_rows", (F.col("_row.n_rows") / total).alias("share")))
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
