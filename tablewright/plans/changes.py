@@ -8,10 +8,11 @@ keeps in its state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schemas
+from tablewright.operators.sequences import ordered_scan
 from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, latest_records
 from tablewright.sources.tables import read_table
 
@@ -64,19 +65,21 @@ def employee_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_history(changes: DataFrame) -> DataFrame:
     """Type-2 versions per employee from inserts and updates, closed by the next change.
 
-    An employee's changes are ordered by commit_seq (one small group per employee); a delete
-    closes the version before it and starts none.
+    Versions are numbered by a running count of inserts and updates in commit order, and each
+    change's successor is found by a descending scan; both scans are skew-safe, so an
+    employee with a very long history is split across tasks. A delete closes the version
+    before it and starts none.
     """
-    w = Window.partitionBy("employee_id").orderBy("commit_seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     is_version = F.col("op").isin("I", "U")
-    ordered = changes.select(
-        "employee_id", "op", *ATTRS, F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
-        F.sum(is_version.cast("int")).over(upto).alias("version"))
-    return (ordered.where(is_version)
+    numbered = ordered_scan(changes, "employee_id", [F.col("commit_seq")],
+                            running={"version": is_version.cast("long")})
+    closed = ordered_scan(numbered, "employee_id", [F.col("commit_seq").desc()],
+                          previous=["changed_at"])
+    return (closed.where(is_version)
             .select("employee_id", F.col("version").cast("int").alias("version"), *ATTRS,
-                    "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+                    F.col("changed_at").alias("valid_from"),
+                    F.col("prev_changed_at").alias("valid_to"),
+                    F.col("prev_changed_at").isNull().alias("is_current")))
 
 
 def employee_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ with a hash aggregation before any other work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schemas
 from tablewright.functions.columns import hours_between, month_text
 from tablewright.functions.json import number_member, parse_object, string_member
+from tablewright.operators.sequences import ordered_scan
 from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, current_employees
 from tablewright.sources.tables import read_table
 from tablewright.streaming.events import consumer_view
@@ -151,25 +152,28 @@ def leave_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     After any start the employee is on leave and after any end they are not, so a start opens
     a period exactly when the previous leave event is not a start, and an end closes one
-    exactly when the previous event is a start. A running count of opening starts numbers the
-    periods; each period is then one small group.
+    exactly when the previous event is a start. Opening starts and closing ends then
+    alternate, so each period's end is simply the next of those events. Both steps are
+    skew-safe ordered scans per employee.
     """
     ev = by_employees(distinct_events(_events(spark, tables_dir), "employee_id", "event_type",
                                       "event_time"))
     ev = ev.where(F.col("event_type").isin("leave_started", "leave_ended"))
-    w = Window.partitionBy("employee_id").orderBy("event_time", "event_id")
-    prev = F.lag("event_type").over(w)
+    scanned = ordered_scan(ev, "employee_id", [F.col("event_time"), F.col("event_id")],
+                           previous=["event_type"])
     is_start = F.col("event_type") == "leave_started"
-    marked = ev.select("employee_id", "event_time", "event_id",
-                       (is_start & (prev.isNull() | (prev != "leave_started"))).alias("_opens"),
-                       (~is_start & (prev == "leave_started")).alias("_closes"))
-    run = Window.partitionBy("employee_id").orderBy("event_time", "event_id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.withColumn("_period", F.sum(F.col("_opens").cast("int")).over(run))
-    periods = (numbered.where(F.col("_opens") | F.coalesce(F.col("_closes"), F.lit(False)))
-               .groupBy("employee_id", "_period")
-               .agg(F.min(F.when(F.col("_opens"), F.col("event_time"))).alias("leave_start"),
-                    F.min(F.when(F.col("_closes"), F.col("event_time"))).alias("leave_end")))
+    prev = F.col("prev_event_type")
+    edges = scanned.select(
+        "employee_id", "event_time", "event_id",
+        (is_start & (prev.isNull() | (prev != "leave_started"))).alias("opens"),
+        (~is_start & (prev == "leave_started")).alias("_closes"))
+    edges = edges.where(F.col("opens") | F.coalesce(F.col("_closes"), F.lit(False)))
+    following = ordered_scan(edges.drop("_closes"), "employee_id",
+                             [F.col("event_time").desc(), F.col("event_id").desc()],
+                             previous=["event_time", "opens"])
+    periods = following.where("opens").select(
+        "employee_id", F.col("event_time").alias("leave_start"),
+        F.when(~F.col("prev_opens"), F.col("prev_event_time")).alias("leave_end"))
     return periods.select("employee_id", "leave_start", "leave_end",
                           hours_between(F.col("leave_start"), F.col("leave_end"))
                           .alias("duration_hours"))

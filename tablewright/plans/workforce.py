@@ -15,6 +15,7 @@ from tablewright import schemas
 from tablewright.functions.columns import month_text
 from tablewright.operators.cleaning import dedup_by_key, fill_nulls, latest_per_key
 from tablewright.operators.quantiles import exact_percentiles
+from tablewright.operators.sequences import ordered_scan
 from tablewright.operators.reference import bounded_broadcast, canonical_or, join_canonical
 from tablewright.session import new_work_dir
 from tablewright.sources.parquet import write_parquet_overwrite
@@ -199,35 +200,50 @@ def department_headcount_trend(spark: SparkSession, tables_dir: str) -> DataFram
 def rating_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee: number of valid ratings, first and last rating, rises and falls.
 
-    Exact copies count once. An employee's rows are bounded by the number of extracts that
-    sent them (the shared placeholder id is excluded), so the per-employee ordering is small.
+    Exact copies count once. Each row's previous rating comes from a skew-safe ordered scan
+    (an employee with a huge history is split across tasks), and the per-employee summary is
+    a partial aggregation.
     """
     rows = (numbered(_records(spark, tables_dir)).distinct()
             .where(F.col("previous_year_rating").between(1, 5))
             .select("employee_id", "extract_date", "loaded_at",
                     F.col("previous_year_rating").alias("rating")))
-    w = Window.partitionBy("employee_id").orderBy("extract_date", "loaded_at", "rating")
-    prev = F.lag("rating").over(w)
-    stepped = rows.select("*", F.signum(F.col("rating") - prev).alias("_step"))
-    order = F.struct("extract_date", "loaded_at", "rating")
+    order = [F.col("extract_date"), F.col("loaded_at"), F.col("rating")]
+    scanned = ordered_scan(rows, "employee_id", order, previous=["rating"])
+    stepped = scanned.select("*", F.signum(F.col("rating") - F.col("prev_rating")).alias("_step"))
+    position = F.struct("extract_date", "loaded_at", "rating")
     return stepped.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.min_by("rating", order).alias("first_rating"),
-        F.max_by("rating", order).alias("last_rating"),
+        F.min_by("rating", position).alias("first_rating"),
+        F.max_by("rating", position).alias("last_rating"),
         F.count_if(F.col("_step") > 0).alias("n_up"),
         F.count_if(F.col("_step") < 0).alias("n_down"))
 
 
-def transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Moves between canonical departments across an employee's successive extracts."""
+def _canonical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows of numbered employees whose department maps to a canonical name."""
     rows = numbered(_records(spark, tables_dir)).distinct()
-    mapped = with_department(rows, _departments(spark, tables_dir), unmatched=None) \
-        .where(F.col("department").isNotNull())
-    w = Window.partitionBy("employee_id").orderBy("extract_date", "loaded_at", "department")
-    moves = (mapped.select("department", F.lag("department").over(w).alias("from_department"))
-             .where(F.col("from_department").isNotNull()
-                    & (F.col("from_department") != F.col("department"))))
-    return (moves.groupBy("from_department", F.col("department").alias("to_department"))
+    return (with_department(rows, _departments(spark, tables_dir), unmatched=None)
+            .where(F.col("department").isNotNull())
+            .select("employee_id", "department", "extract_date", "loaded_at"))
+
+
+def _extract_order() -> list:
+    """Order of an employee's rows: extract date, load time, canonical department."""
+    return [F.col("extract_date"), F.col("loaded_at"), F.col("department")]
+
+
+def transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between canonical departments across an employee's successive extracts.
+
+    Each row's previous department comes from a skew-safe ordered scan per employee.
+    """
+    scanned = ordered_scan(_canonical_rows(spark, tables_dir), "employee_id", _extract_order(),
+                           previous=["department"])
+    moves = scanned.where(F.col("prev_department").isNotNull()
+                          & (F.col("prev_department") != F.col("department")))
+    return (moves.groupBy(F.col("prev_department").alias("from_department"),
+                          F.col("department").alias("to_department"))
             .agg(F.count(F.lit(1)).alias("n_moves")))
 
 
@@ -238,23 +254,30 @@ def department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     department; exact copies once); consecutive rows in the same canonical department form one
     spell. ``valid_to`` is the extract date that starts the next spell (NULL for the current
     one). An employee has one spell more than the moves the transfer matrix counts for them.
+
+    A first ordered scan marks the rows that start a spell and numbers every row; a second,
+    descending scan over the spell starts only finds each spell's successor. Both scans split
+    a long history across tasks.
     """
-    rows = numbered(_records(spark, tables_dir)).distinct()
-    mapped = with_department(rows, _departments(spark, tables_dir), unmatched=None) \
-        .where(F.col("department").isNotNull()) \
-        .select("employee_id", "department", "extract_date", "loaded_at")
-    w = Window.partitionBy("employee_id").orderBy("extract_date", "loaded_at", "department")
-    starts = (F.lag("department").over(w).isNull()
-              | (F.lag("department").over(w) != F.col("department")))
-    spells = mapped.withColumn(
-        "spell", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_spell = spells.groupBy("employee_id", "spell", "department").agg(
-        F.min("extract_date").alias("valid_from"), F.count(F.lit(1)).alias("n_extracts"))
-    nxt = Window.partitionBy("employee_id").orderBy("spell")
-    return per_spell.select(
-        "employee_id", F.col("spell").cast("int").alias("spell"), "department", "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"), "n_extracts",
-        F.lead("valid_from").over(nxt).isNull().alias("is_current"))
+    scanned = ordered_scan(_canonical_rows(spark, tables_dir), "employee_id", _extract_order(),
+                           previous=["department"], running={"_row": F.lit(1)})
+    starts = scanned.where(F.col("prev_department").isNull()
+                           | (F.col("prev_department") != F.col("department")))
+    totals = scanned.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_rows"))
+    descending = [c.desc() for c in _extract_order()]
+    spells = ordered_scan(starts.select("employee_id", "department", "extract_date",
+                                        "loaded_at", "_row"),
+                          "employee_id", descending, previous=["extract_date", "_row"],
+                          running={"_from_end": F.lit(1)})
+    n_spells = spells.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_spells"))
+    joined = spells.join(totals, "employee_id").join(n_spells, "employee_id")
+    return joined.select(
+        "employee_id",
+        (F.col("_spells") - F.col("_from_end") + 1).cast("int").alias("spell"),
+        "department", F.col("extract_date").alias("valid_from"),
+        F.col("prev_extract_date").alias("valid_to"),
+        (F.coalesce(F.col("prev__row"), F.col("_rows") + 1) - F.col("_row")).alias("n_extracts"),
+        F.col("prev_extract_date").isNull().alias("is_current"))
 
 
 def inactive_department_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,3 +111,22 @@ def test_payload_members_are_typed(spark):
         except ValueError:
             valid = False
         assert row[0] == valid
+
+
+def test_ordered_scan_splits_a_hot_key_and_matches_windows(spark):
+    from pyspark.sql import Window
+    from tablewright.operators.sequences import ordered_scan
+    rng = random.Random(9)
+    # One key holds most rows, so the scan must cut it into several chunks.
+    rows = [(1 if rng.random() < 0.6 else rng.randint(2, 40), i, rng.randint(0, 3))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, t int, v int").distinct()
+    first = ordered_scan(df, "k", [F.col("t")], previous=["v"],
+                         running={"c": (F.col("v") > 1).cast("long")}, chunks=7)
+    second = ordered_scan(first, "k", [F.col("t").desc()], previous=["t"], chunks=5)
+    w = Window.partitionBy("k").orderBy("t")
+    ref = df.select("k", "t", "v", F.lag("v").over(w).alias("prev_v"),
+                    F.sum((F.col("v") > 1).cast("long"))
+                    .over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("c"),
+                    F.lead("t").over(w).alias("prev_t"))
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, ref.collect()))
