@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Ordered scans checkpoint their chunked rows; let Spark drop those files once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
