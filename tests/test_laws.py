@@ -3,15 +3,19 @@ their results must obey, against exact answers computed here."""
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import etl, landing, manifest, models, roster, workforce
 from tablewright.sources.tables import read_table
 
 
-def test_clean_with_canonical_departments_laws(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_with_canonical_departments_laws(spark, data_root, folder):
+    sf01 = os.path.join(data_root, folder)
     clean = workforce.clean_with_canonical_departments(spark, sf01)
     names = {r["dept_name"] for r in read_table(spark, sf01, "departments").collect()}
     rows = clean.select("employee_id", "department", "education",
@@ -123,7 +127,9 @@ def test_department_history_agrees_with_transfer_matrix(spark, sf01):
         .where("count <> 1").count() == 0
 
 
-def test_clean_employee_records_laws(spark, sf01, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_employee_records_laws(spark, data_root, folder, scratch):
+    sf01 = os.path.join(data_root, folder)
     from tablewright import schemas
     from tablewright.operators.cleaning import fill_nulls
     from tablewright.plans import clean
