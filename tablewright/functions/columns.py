@@ -50,3 +50,21 @@ def computed_once(df: DataFrame) -> DataFrame:
 def sql_text(value: str) -> str:
     """``value`` as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Decimal places kept for means and sums of doubles in reports.
+REPORT_DECIMALS = 10
+
+
+def stable_mean(c: Column) -> Column:
+    """Mean of a double column, rounded to ``REPORT_DECIMALS`` places.
+
+    Floating-point sums depend on the order rows are added, which changes with partitioning;
+    rounding far below any meaningful precision makes a report reproducible from run to run.
+    """
+    return F.round(F.avg(c), REPORT_DECIMALS)
+
+
+def stable_sum(c: Column) -> Column:
+    """Sum of a double column, rounded like :func:`stable_mean`."""
+    return F.round(F.sum(c), REPORT_DECIMALS)

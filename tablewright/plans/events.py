@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schemas
-from tablewright.functions.columns import hours_between, month_text
+from tablewright.functions.columns import hours_between, month_text, stable_mean
 from tablewright.functions.json import number_member, parse_object, string_member
 from tablewright.operators.sequences import ordered_scan
 from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, current_employees
@@ -234,7 +234,7 @@ def employee_training_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
             .where(F.col("event_type") == "training_completed")
             .groupBy("employee_id")
             .agg(F.count(F.lit(1)).alias("n_completed"),
-                 F.avg("score").alias("avg_event_score"),
+                 stable_mean(F.col("score")).alias("avg_event_score"),
                  F.max("event_time").alias("last_completed_at")))
     return (pop.join(done, "employee_id", "left")
             .select("employee_id", "department",
@@ -320,7 +320,8 @@ h AS (SELECT event_id, CAST(payload ->> '$.hours' AS DOUBLE) AS hours FROM e
 SELECT date_trunc('day', event_time) AS window_start, department,
        count(*) FILTER (WHERE t = 'training_started') AS n_started,
        count(*) FILTER (WHERE t = 'training_completed') AS n_completed,
-       coalesce(sum(hours) FILTER (WHERE t = 'training_completed'), 0) AS hours_completed
+       coalesce(round(sum(hours) FILTER (WHERE t = 'training_completed'), 10), 0)
+         AS hours_completed
 FROM e LEFT JOIN h USING (event_id) GROUP BY 1, 2
 """
 
@@ -329,7 +330,7 @@ EMPLOYEE_TRAINING_ENRICHMENT_SQL = CURRENT_EMPLOYEES_SQL + """,
 done AS (SELECT DISTINCT event_id, employee_id, event_time, score FROM employee_events
          WHERE lower(event_type) = 'training_completed')
 SELECT pop.employee_id, pop.department, count(done.event_id) AS n_completed,
-       avg(done.score) AS avg_event_score, max(done.event_time) AS last_completed_at
+       round(avg(done.score), 10) AS avg_event_score, max(done.event_time) AS last_completed_at
 FROM pop LEFT JOIN done ON done.employee_id = pop.employee_id
 GROUP BY pop.employee_id, pop.department
 """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright import schemas
-from tablewright.functions.columns import month_text
+from tablewright.functions.columns import month_text, stable_mean
 from tablewright.operators.cleaning import dedup_by_key, fill_nulls, latest_per_key
 from tablewright.operators.quantiles import exact_percentiles
 from tablewright.operators.sequences import ordered_scan
@@ -111,7 +111,7 @@ def department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     kpi = F.col("kpis_met_80")
     return pop.groupBy("department").agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.avg(_clean_score()).alias("avg_training_score"),
+        stable_mean(_clean_score()).alias("avg_training_score"),
         F.avg(F.when(kpi.isin(0, 1), kpi)).alias("kpi_rate"),
         F.avg(F.when(rating.between(1, 5), rating)).alias("avg_rating"),
         F.count_if(F.col("awards_won") == 1).alias("n_awards"))
@@ -139,7 +139,7 @@ def region_department_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rolled = pop.rollup("region", "department").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("headcount"),
-        F.avg(_clean_score()).alias("avg_training_score"))
+        stable_mean(_clean_score()).alias("avg_training_score"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return rolled.select(level.cast("int").alias("level"), "region", "department", "headcount",
                          "avg_training_score")
@@ -180,7 +180,7 @@ def division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                           _clean_score().alias("score"))
             .groupBy("division").agg(F.count(F.lit(1)).alias("headcount"),
                                      F.count_distinct("department").alias("n_departments"),
-                                     F.avg("score").alias("avg_training_score")))
+                                     stable_mean(F.col("score")).alias("avg_training_score")))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -392,7 +392,7 @@ GROUP BY department
 """
 
 DEPARTMENT_SUMMARY_SQL = CURRENT_EMPLOYEES_SQL + """
-SELECT department, count(*) AS headcount, avg(score) AS avg_training_score,
+SELECT department, count(*) AS headcount, round(avg(score), 10) AS avg_training_score,
        avg(CASE WHEN kpis_met_80 IN (0, 1) THEN kpis_met_80 END) AS kpi_rate,
        avg(CASE WHEN previous_year_rating BETWEEN 1 AND 5 THEN previous_year_rating END)
          AS avg_rating,
@@ -415,7 +415,8 @@ FROM pop GROUP BY department
 REGION_DEPARTMENT_ROLLUP_SQL = CURRENT_EMPLOYEES_SQL + """
 SELECT CAST(CASE grouping(region, department) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER)
          AS level,
-       region, department, count(*) AS headcount, avg(score) AS avg_training_score
+       region, department, count(*) AS headcount,
+       round(avg(score), 10) AS avg_training_score
 FROM pop GROUP BY ROLLUP (region, department)
 """
 
@@ -438,7 +439,7 @@ DIVISION_SUMMARY_SQL = CURRENT_EMPLOYEES_SQL + """
 SELECT CASE WHEN pop.department = 'unassigned' THEN 'unassigned' ELSE d.division END
          AS division,
        count(*) AS headcount, count(DISTINCT pop.department) AS n_departments,
-       avg(score) AS avg_training_score
+       round(avg(score), 10) AS avg_training_score
 FROM pop LEFT JOIN departments d ON d.dept_name = pop.department
 GROUP BY 1
 """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import hours_between
+from tablewright.functions.columns import hours_between, stable_sum
 from tablewright.functions.json import number_member, parse_object, string_member
 from tablewright.streaming.common import run, write_batch
 
@@ -99,8 +99,8 @@ def training_day_contributions(events: DataFrame) -> DataFrame:
                             "department")
             .agg(F.count_if(kind == "training_started").alias("n_started"),
                  F.count_if(kind == "training_completed").alias("n_completed"),
-                 F.coalesce(F.sum(F.when(kind == "training_completed", hours)), F.lit(0.0))
-                 .alias("hours_completed")))
+                 F.coalesce(stable_sum(F.when(kind == "training_completed", hours)),
+                            F.lit(0.0)).alias("hours_completed")))
 
 
 def run_training_windows(spark: SparkSession, source_dir: str, schema: T.StructType,
