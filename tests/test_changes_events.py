@@ -122,11 +122,17 @@ def test_ordered_scan_splits_a_hot_key_and_matches_windows(spark):
             for i in range(4000)]
     df = spark.createDataFrame(rows, "k int, t int, v int").distinct()
     first = ordered_scan(df, "k", [F.col("t")], previous=["v"],
-                         running={"c": (F.col("v") > 1).cast("long")}, chunks=7)
-    second = ordered_scan(first, "k", [F.col("t").desc()], previous=["t"], chunks=5)
+                         running={"c": (F.col("v") > 1).cast("long")}, chunks=7,
+                         max_group_rows=100)
+    second = ordered_scan(first, "k", [F.col("t").desc()], previous=["t"], chunks=5,
+                          max_group_rows=100)
+    plain = ordered_scan(ordered_scan(df, "k", [F.col("t")], previous=["v"],
+                                      running={"c": (F.col("v") > 1).cast("long")}),
+                         "k", [F.col("t").desc()], previous=["t"])
     w = Window.partitionBy("k").orderBy("t")
     ref = df.select("k", "t", "v", F.lag("v").over(w).alias("prev_v"),
                     F.sum((F.col("v") > 1).cast("long"))
                     .over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("c"),
                     F.lead("t").over(w).alias("prev_t"))
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, ref.collect()))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, ref.collect()))
