@@ -56,3 +56,14 @@ def test_no_python_evaluation(spark, sf01, job):
     plan = plan_text(job(spark, sf01))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_ordered_scan_uses_ranges_only_beyond_the_size_bound(spark, sf01, monkeypatch):
+    from tablewright.operators import sequences
+    plain = plan_text(workforce.rating_movements(spark, sf01))
+    assert "rangepartitioning" not in plain
+    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 0)
+    chunked = workforce.rating_movements(spark, sf01)
+    text = chunked._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_chunk" in text
+    assert chunked.count() > 0
