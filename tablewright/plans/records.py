@@ -14,6 +14,7 @@ from tablewright import schemas
 from tablewright.functions.columns import col, hours_between, start_of_day
 from tablewright.functions.text import trim_space
 from tablewright.operators.profiling import column_profile, value_frequencies
+from tablewright.operators.quantiles import exact_percentiles
 from tablewright.sources.tables import read_table
 
 RECORD_COLUMNS = [c for c, _ in schemas.EXTRACT_COLUMNS] + \
@@ -322,3 +323,30 @@ CONFLICTING_DUPLICATES_SQL = "SELECT employee_id, department, count(*) AS n_rows
     "], lambda x: x IS NOT NULL) AS differing_columns FROM employee_records " \
     "GROUP BY employee_id, department HAVING count(DISTINCT (" + ", ".join(RECORD_COLUMNS) + \
     ")) >= 2"
+
+
+def extract_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract date: rows, and the exact median and 95th percentile of load delay in hours
+    (nearest rank), to watch the landing schedule. Late-loaded rows show in the tail."""
+    records = _records(spark, tables_dir).select(
+        "extract_date",
+        hours_between(start_of_day(F.col("extract_date")), F.col("loaded_at")).alias("delay"))
+    exact = exact_percentiles(records, "extract_date", "delay",
+                              {"p50_delay_hours": (1, 2), "p95_delay_hours": (19, 20)})
+    return exact.select("extract_date", F.col("n_values").alias("n_rows"), "p50_delay_hours",
+                        "p95_delay_hours")
+
+
+EXTRACT_FRESHNESS_SQL = """
+WITH d AS (SELECT extract_date,
+                  (epoch_us(loaded_at) - epoch_us(CAST(extract_date AS TIMESTAMP)))
+                    / 3600000000.0 AS delay
+           FROM employee_records),
+r AS (SELECT extract_date, delay, count(*) OVER (PARTITION BY extract_date) AS n,
+             row_number() OVER (PARTITION BY extract_date ORDER BY delay) AS k
+      FROM d)
+SELECT extract_date, max(n) AS n_rows,
+       min(delay) FILTER (WHERE k * 2 >= n) AS p50_delay_hours,
+       min(delay) FILTER (WHERE k * 20 >= n * 19) AS p95_delay_hours
+FROM r GROUP BY extract_date
+"""
