@@ -14,7 +14,9 @@ from tablewright import schemas
 from tablewright.functions.columns import hours_between, month_text, stable_mean
 from tablewright.functions.json import number_member, parse_object, string_member
 from tablewright.operators.sequences import ordered_scan
-from tablewright.plans.workforce import CURRENT_EMPLOYEES_SQL, current_employees
+from tablewright.plans.workforce import (CANONICAL_LOOKUP_SQL, CURRENT_EMPLOYEES_SQL,
+                                         current_employees, department_headcount_trend,
+                                         with_department)
 from tablewright.sources.tables import read_table
 from tablewright.streaming.events import consumer_view
 
@@ -334,3 +336,55 @@ SELECT pop.employee_id, pop.department, count(done.event_id) AS n_completed,
 FROM pop LEFT JOIN done ON done.employee_id = pop.employee_id
 GROUP BY pop.employee_id, pop.department
 """
+
+
+def attrition_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly exits against headcount per canonical department.
+
+    Exits are distinct employees with an 'exit' event that month (redeliveries once, the
+    service account left out), their event department mapped like the records'; headcount is
+    the distinct numbered employees the extracts show that month. Both sides are aggregated
+    first, so the join is between two small tables. ``attrition_rate`` is exits over headcount,
+    NULL when the month shows no headcount for the department.
+    """
+    ev = by_employees(distinct_events(_events(spark, tables_dir), "employee_id", "event_type",
+                                      "event_time", "department"))
+    exits = with_department(ev.where(F.col("event_type") == "exit")
+                            .select("employee_id", "department",
+                                    month_text(F.col("event_time")).alias("month")),
+                            read_table(spark, tables_dir, "departments"))
+    exits = exits.groupBy("month", "department").agg(
+        F.count_distinct("employee_id").alias("exits"))
+    heads = department_headcount_trend(spark, tables_dir) \
+        .withColumnRenamed("employees", "headcount")
+    joined = heads.join(exits, ["month", "department"], "full_outer")
+    return joined.select(
+        "month", "department", "headcount",
+        F.coalesce(F.col("exits"), F.lit(0)).alias("exits"),
+        F.when(F.col("headcount") > 0,
+               F.coalesce(F.col("exits"), F.lit(0)) / F.col("headcount"))
+        .alias("attrition_rate"))
+
+
+ATTRITION_SQL = "WITH " + CANONICAL_LOOKUP_SQL + """,
+e AS (SELECT DISTINCT event_id, employee_id, lower(event_type) AS t, event_time, department
+      FROM employee_events WHERE employee_id IS NOT NULL AND employee_id <> 1000001),
+x AS (SELECT strftime(event_time, '%Y-%m') AS month,
+             coalesce(lookup.canonical, 'unassigned') AS department,
+             count(DISTINCT employee_id) AS exits
+      FROM e LEFT JOIN lookup
+        ON lower(upper(regexp_replace(e.department, '^\\s+|\\s+$', '', 'g')))
+           = lookup.match_key
+      WHERE t = 'exit' GROUP BY 1, 2),
+h AS (SELECT strftime(extract_date, '%Y-%m') AS month,
+             coalesce(lookup.canonical, 'unassigned') AS department,
+             count(DISTINCT employee_id) AS headcount
+      FROM employee_records r LEFT JOIN lookup
+        ON lower(upper(regexp_replace(r.department, '^\\s+|\\s+$', '', 'g')))
+           = lookup.match_key
+      WHERE employee_id IS NOT NULL AND employee_id <> 9999999 GROUP BY 1, 2)
+SELECT coalesce(h.month, x.month) AS month, coalesce(h.department, x.department) AS department,
+       h.headcount, coalesce(x.exits, 0) AS exits,
+       CASE WHEN h.headcount > 0 THEN coalesce(x.exits, 0) / h.headcount END AS attrition_rate
+FROM h FULL OUTER JOIN x ON h.month = x.month AND h.department = x.department
+"""
