@@ -14,13 +14,13 @@ from tablewright.llm.mixture import repeat_documents
 from tablewright.llm.near_copies import one_of_each
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.repeats import remove_repeats
-from tablewright.llm.toxicity import severity_grades, toxic_column, train_grades
+from tablewright.llm.toxicity import toxic_column, train_grades
 from tablewright.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents, by a model fitted on the labelled ones."""
-    model = train_grades(docs, severity_grades(read_table(spark, sf_dir, "labels")))
+    model = train_grades(docs, read_table(spark, sf_dir, "labels"), "toxic")
     return docs.where(~toxic_column(model)["toxic"])
 
 

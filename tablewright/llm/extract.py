@@ -169,6 +169,8 @@ def main_text(html: str | None) -> str:
         return ""
     tree = Tree()
     tree.feed(html)
+    if re.match(r"<[!/?a-zA-Z]", tree.rawdata):
+        tree.rawdata = ""  # a comment or tag that the end of the page cuts off
     tree.close()
     root = article_root(tree)
     kept = [i == root for i in range(len(tree.tag))]

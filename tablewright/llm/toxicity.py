@@ -74,7 +74,24 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-3,
+def grade_flags(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Severity grades from yes/no labels: 0, and for toxic texts 1 or 2.
+
+    Grade 2 goes to the toxic texts with more than the median number of harsh features: those
+    that at least three toxic texts and almost only toxic texts have.
+    """
+    toxic = toxic > 0
+    if not toxic.any():
+        return np.zeros(len(toxic), np.int64)
+    with_bad = np.bincount(np.concatenate([f for f, t in zip(features, toxic) if t]),
+                           minlength=FEATURES)
+    with_all = np.bincount(np.concatenate(features), minlength=FEATURES)
+    harsh = (with_bad >= 3) & (with_bad > 0.95 * with_all)
+    number = np.array([harsh[f].sum() for f in features])
+    return toxic * (1 + (number > np.median(number[toxic]))).astype(np.int64)
+
+
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-4,
                steps: int = 300) -> GradeModel:
     """Fit weights and thresholds by accelerated proximal gradient steps.
 
@@ -132,13 +149,15 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     return GradeModel({int(chosen[i]): float(w[i]) for i in np.flatnonzero(w)}, edges.tolist())
 
 
-def train_grades(docs: DataFrame, grades: DataFrame, most: int = MOST_LABELLED) -> GradeModel:
-    """Fit a model on ``grades`` (doc_id, grade from 0 up) and the texts of ``docs``.
+def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
+                 most: int = MOST_LABELLED) -> GradeModel:
+    """Fit a model on ``labels`` (doc_id and grades from 0 up) and the texts of ``docs``.
 
-    At most about ``most`` graded documents are used, chosen by a hash of doc_id. Their features
+    Labels that only say yes or no (0 or 1) are graded by ``grade_flags``. At most about ``most`` graded documents are used, chosen by a hash of doc_id. Their features
     are computed where the texts are; only feature numbers reach the driver.
     """
-    grades = grades.where("doc_id is not null and grade is not null").select("doc_id", "grade")
+    grades = labels.select("doc_id", F.col(label).cast("int").alias("grade")).where(
+        "doc_id is not null and grade is not null")
     n = grades.count()
     if n > most:
         grades = grades.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (most << 20) // n)
@@ -153,17 +172,13 @@ def train_grades(docs: DataFrame, grades: DataFrame, most: int = MOST_LABELLED)
                                               pa.array(found, pa.binary())],
                                              names=["doc_id", "grade", "features"])
 
-    table = rows.select("doc_id", F.col("grade").cast("int"), "text").mapInArrow(
+    table = rows.select("doc_id", "grade", "text").mapInArrow(
         run, "doc_id long, grade int, features binary").toPandas()
     table = table.sort_values(["doc_id", "grade"], kind="stable")
-    return fit_grades([np.frombuffer(f, np.int32) for f in table["features"]],
-                      table["grade"].to_numpy(np.int64))
-
-
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Severity from yes/no labels: 0 not toxic, 1 toxic, 2 toxic and of low quality."""
-    return labels.where("toxic is not null").select(
-        "doc_id", F.expr("toxic * if(quality = 0, 2, 1)").cast("int").alias("grade"))
+    features = [np.frombuffer(f, np.int32) for f in table["features"]]
+    values = table["grade"].to_numpy(np.int64)
+    return fit_grades(features, values if values.max(initial=0) > 1
+                      else grade_flags(features, values))
 
 
 def toxic_column(model: GradeModel, text: str = "text"):
@@ -181,5 +196,5 @@ def toxic_column(model: GradeModel, text: str = "text"):
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity of every document: doc_id, severity, grade, toxic. A missing text is harmless."""
     docs = read_table(spark, tables_dir, "documents")
-    model = train_grades(docs, severity_grades(read_table(spark, tables_dir, "labels")))
+    model = train_grades(docs, read_table(spark, tables_dir, "labels"), "toxic")
     return docs.select("doc_id", toxic_column(model).alias("t")).select("doc_id", "t.*")
