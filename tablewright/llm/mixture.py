@@ -23,7 +23,7 @@ from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 2_000
 FAN_IN = 1000
 
 

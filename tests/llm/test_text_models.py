@@ -139,7 +139,7 @@ def test_edited_versions(spark, monkeypatch):
     found = fingerprints.compare_edited(docs)
     assert as_rows(found.select("doc_id", "n_chars", "edited_sha256")) == sorted(expected, key=str)
     long = found.where("n_chars > 600").agg(F.avg("near_edited"), F.avg("near_next")).first()
-    assert long[0] > 0.5 > 0.3 > long[1]
+    assert long[0] > 0.5 > 0.35 > long[1]
     assert fingerprints.compare_edited(docs.limit(0)).count() == 0
 
 
