@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import (NO_ID, WordHashes, connected, mix, stored, utf8,
-                                    window_hashes)
+from tablewright.llm.common import (NO_ID, WordHashes, connected, mix, slices, stored,
+                                    utf8, window_hashes)
 from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
@@ -121,13 +121,13 @@ def text_key() -> Column:
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, node, keys, peers.
 
-    ``node`` is a 64-bit fingerprint of the set. In a batch of texts, only the first of equal
+    ``node`` is a 64-bit fingerprint of the set. In a thousand texts, only the first of equal
     sets lists ``keys``, and of sets with a common key only the first lists that key; the others
-    name that set among their ``peers``. A key is thus sent at most once per batch.
+    name that set among their ``peers``. A key is thus sent once per thousand texts at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             sizes, nodes, lists, seen = [], [], [], set()
             for text in utf8(batch, "text"):
                 words = (text or b"").lower().split()

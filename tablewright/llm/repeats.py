@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.llm.common import NO_ID, Blocks, WordHashes, stored, utf8, window_hashes
+from tablewright.llm.common import NO_ID, Blocks, WordHashes, slices, stored, utf8, window_hashes
 from tablewright.sources.tables import read_table
 
 WINDOW = 20
 PHRASE = 6
 # A phrase is written as PHRASE words of 21 bits in two numbers.
 WORD_BITS = 21
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 # A word's place: the document's number, then 28 bits for the word's number in the document.
 PLACE_BITS = 28
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -67,12 +67,12 @@ def smallest_phrases(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def recurring_phrases(rows: DataFrame) -> DataFrame:
     """Phrases listed at least twice, once for each block that lists them: block, a, b.
 
-    ``rows`` has block and text. A phrase is sent once per batch of texts and block, however
-    often it occurs there.
+    ``rows`` has block and text. A phrase is sent once per thousand texts and block at most,
+    however often it occurs there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.zeros((0, 4), np.int64)]
             for block, text in zip(batch.column("block").to_pylist(), utf8(batch, "text")):
                 words = (text or b"").split()
@@ -228,7 +228,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     open_ = found.where("kept_sha256 is null").join(late, F.col("place") == F.col("doc"), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, counts, sums = [], [], []
             for text, starts, more in zip(utf8(batch, "text"), batch.column("starts"),
                                           batch.column("late")):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import utf8
+from tablewright.llm.common import slices, utf8
 from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
@@ -25,6 +25,8 @@ from tablewright.sources.tables import read_table
 MOST_LABELLED = 12_000
 FEATURES = 1 << 18
 SCREENED = 4_000
+# Words whose features a task remembers.
+MOST_WORDS = 100_000
 BEGINNINGS = (3, 4, 5, 6)
 PUNCTUATION = b".,;:!?\"'()[]{}<>*_-/\\"
 
@@ -54,6 +56,8 @@ class GradeModel:
         known: dict[bytes, tuple[int, ...]] = {}
         out = np.zeros(len(texts))
         for i, text in enumerate(texts):
+            if len(known) > MOST_WORDS:
+                known.clear()
             found: set[int] = set()
             for word in distinct_words(text):
                 hits = known.get(word)
@@ -164,7 +168,7 @@ def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
     rows = docs.select("doc_id", "text").join(bounded_broadcast(grades), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique(np.fromiter((f for w in distinct_words(t) for f in
                                             word_features(w)), np.int32)).tobytes()
                      for t in utf8(batch, "text")]
