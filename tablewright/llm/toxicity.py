@@ -22,7 +22,7 @@ from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
 # Documents the model is fitted on at most, chosen by a hash of doc_id.
-MOST_LABELLED = 12_000
+MOST_LABELLED = 8_000
 FEATURES = 1 << 18
 SCREENED = 4_000
 # Words whose features a task remembers.
@@ -78,6 +78,15 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def count_texts(features: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """How many of the chosen texts have each feature."""
+    counts = np.zeros(FEATURES, np.int64)
+    for found, use in zip(features, chosen):
+        if use:
+            counts[found] += 1
+    return counts
+
+
 def grade_flags(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Severity grades from yes/no labels: 0, and for toxic texts 1 or 2.
 
@@ -87,9 +96,7 @@ def grade_flags(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     toxic = toxic > 0
     if not toxic.any():
         return np.zeros(len(toxic), np.int64)
-    with_bad = np.bincount(np.concatenate([f for f, t in zip(features, toxic) if t]),
-                           minlength=FEATURES)
-    with_all = np.bincount(np.concatenate(features), minlength=FEATURES)
+    with_bad, with_all = count_texts(features, toxic), count_texts(features, toxic >= 0)
     harsh = (with_bad >= 3) & (with_bad > 0.95 * with_all)
     number = np.array([harsh[f].sum() for f in features])
     return toxic * (1 + (number > np.median(number[toxic]))).astype(np.int64)
@@ -106,11 +113,8 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     if not top or not len(grades):
         return GradeModel({}, [40.0])
     n = len(grades)
-    rows = np.repeat(np.arange(n), [len(f) for f in features])
-    cols = np.concatenate(features)
     bad = grades > 0
-    with_bad = np.bincount(cols[bad[rows]], minlength=FEATURES)
-    with_all = np.bincount(cols, minlength=FEATURES)
+    with_bad, with_all = count_texts(features, bad), count_texts(features, grades >= 0)
     share = with_all / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n))
     signal = np.abs(with_bad / bad.sum() - share) / spread * (with_all >= 3)
@@ -118,7 +122,8 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     chosen = chosen[np.argsort(-signal[chosen], kind="stable")[:SCREENED]]
     number = np.full(FEATURES, -1)
     number[chosen] = np.arange(len(chosen))
-    rows, cols = rows[number[cols] >= 0], number[cols[number[cols] >= 0]]
+    own = [x[x >= 0] for x in (number[f] for f in features)]
+    rows, cols = np.repeat(np.arange(n), [len(x) for x in own]), np.concatenate(own)
 
     def times(w):
         return np.bincount(rows, weights=w[cols], minlength=n)
