@@ -5,13 +5,15 @@ into the blocks of a sketch by hash, and every shingle flips its own bits there.
 symmetric difference is at most d differ in at most d blocks, so with more than d blocks at least
 one is equal. Sizes of linked sets are close, which bounds d for every band of sizes.
 
-Documents that share a block are candidates. Each group of candidates is then checked in full:
-sketches of one bit per shingle bound the difference from below, and the sets decide.
+Documents that share a block are candidates. Within each group of candidates, sketches of one bit
+per shingle are compared: their Hamming distance bounds the difference of the sets from below, so
+it only rules out pairs that are not linked. Texts are read again for the groups that remain, and
+the sets decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -114,12 +116,53 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def parity_bits(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One bit for every hash value, flipped by each shingle that has it.
+
+    The width is a power of two, about four times the differences a linked set may have. Adding
+    the halves of a sketch gives the one of half the width.
+    """
+    most = 2 * len(shingles) * (100 - percent) // percent
+    bits = 1 << max(8, int(2 * most).bit_length())
+    at = (mix(shingles, BIT_SEED) & np.uint64(bits - 1)).astype(np.int64)
+    return (np.bincount(at, minlength=bits) & 1).astype(np.uint8)
+
+
+def maybe_linked(nodes: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray],
+                 percent: int) -> np.ndarray:
+    """For each set the smallest node reached by pairs whose sketches allow a link."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, group = sizes[order], nodes[order].copy()
+    widths = np.array([len(sketches[i]) for i in order])
+    for width in np.unique(widths):
+        first = np.searchsorted(widths, width)
+        end = np.searchsorted(widths, width, side="right")
+        stop = np.searchsorted(sizes, sizes[end - 1] * 100 // percent, side="right")
+        signs = np.stack([1 - 2.0 * (sketches[i].reshape(-1, width).sum(axis=0) & 1)
+                          for i in order[first:stop]]).astype(np.float32)
+        for start in range(first, end, 256):
+            rows = np.arange(start, min(start + 256, end))
+            last = np.searchsorted(sizes, sizes[rows[-1]] * 100 // percent, side="right")
+            both = sizes[rows][:, None] + sizes[start:last][None, :]
+            differing = (width - signs[rows - first] @ signs[start - first:last - first].T) / 2
+            near = differing * (100 + percent) <= (100 - percent) * both + 0.5
+            near &= sizes[rows][:, None] * 100 >= sizes[start:last][None, :] * percent
+            for i, found in zip(rows, near):
+                met = np.unique(group[start:last][found])
+                if len(met) > 1 or len(met) and met[0] != group[i]:
+                    met = np.union1d(met, group[i])
+                    group[np.isin(group, met)] = met[0]
+    out = np.empty(len(nodes), np.int64)
+    out[order] = group
+    return out
+
+
 def text_key() -> Column:
     return F.xxhash64("text")
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, node, keys, peers.
+    """One row per document: doc_id, text_key, n_shingles, node, sketch, keys, peers.
 
     ``node`` is a 64-bit fingerprint of the set. In a thousand texts, only the first of equal
     sets lists ``keys``, and of sets with a common key only the first lists that key; the others
@@ -128,7 +171,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
-            sizes, nodes, lists, seen = [], [], [], set()
+            sizes, nodes, sketches, lists, seen = [], [], [], [], set()
             for text in utf8(batch, "text"):
                 words = (text or b"").lower().split()
                 shingles = shingle_set(hashes.of(words), width)
@@ -138,6 +181,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
+                sketches.append(np.packbits(parity_bits(shingles, percent)).tobytes())
             owner = np.repeat(np.array(nodes, np.int64), [len(x) for x in lists])
             keys = np.concatenate([*lists, np.zeros(0, np.uint64)])
             _, first, group = np.unique(keys, return_index=True, return_inverse=True)
@@ -151,12 +195,13 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                 pa.array(nodes, pa.int64()), pa.array(fresh, longs), pa.array(peers, longs)],
-                names=["doc_id", "text_key", "n_shingles", "node", "keys", "peers"])
+                 pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(fresh, longs), pa.array(peers, longs)],
+                names=["doc_id", "text_key", "n_shingles", "node", "sketch", "keys",
+                       "peers"])
 
     return docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, text_key long, n_shingles long, node long, keys array<long>, "
-             "peers array<long>")
+        run, "doc_id long, text_key long, n_shingles long, node long, sketch binary, "
+             "keys array<long>, peers array<long>")
 
 
 def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -207,6 +252,44 @@ def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
     return out
 
 
+def within_groups(members: DataFrame, payload: DataFrame, judge: Callable, tile_documents: int,
+                  tile_shingles: int) -> DataFrame:
+    """Links found inside groups of candidates: node, root.
+
+    ``members`` has node, root, size; ``payload`` maps node to ``data``, what ``judge`` compares.
+    Small groups share a task. A group too large for one is dealt into tiles, and every two tiles
+    meet in a task. ``judge(nodes, sizes, data)`` gives each node the smallest it is linked to.
+    """
+    tiles = members.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / tile_documents), F.ceil(F.sum("size") / tile_shingles)).alias("tiles"))
+    members = stored(members.join(tiles, "root"), "members")
+    total, n, most = members.agg(F.sum("size"), F.count("*"), F.max("tiles")).first()
+    shared = max(-(-(total or 0) // tile_shingles), -(-n // tile_documents), 1)
+    cell = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(
+        F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other")))
+    cells = (payload.join(bounded_broadcast(members), "node")
+             .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+             .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+             .select(cell.alias("cell"), "root", "node", "size", "data"))
+
+    def check(table: pa.Table) -> pa.Table:
+        roots, nodes, sizes = (table.column(c).to_numpy() for c in ("root", "node", "size"))
+        data, order = table.column("data"), np.lexsort((nodes, roots))
+        new = np.ones(len(order), bool)
+        new[1:] = np.diff(nodes[order]) != 0  # rows that repeat a document are one
+        order = order[new]
+        found = [np.zeros((2, 0), np.int64)]
+        for at in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
+            if len(at) > 1:
+                found.append(np.stack([nodes[at], judge(
+                    nodes[at], sizes[at], [data[int(i)].as_py() for i in at])]))
+        node, link = np.concatenate(found, axis=1)
+        return pa.table({"node": node[node != link], "root": link[node != link]})
+
+    links = stored(cells.groupBy("cell").applyInArrow(check, "node long, root long"), "links")
+    return stored(connected(links), "links") if (most or 0) > 1 else links
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Connected groups of documents with a Jaccard similarity of at least ``percent`` / 100.
 
@@ -215,59 +298,40 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     group). A text without words has no shingles and forms a group of its own row. Rows with a
     missing doc_id take part; a group of nothing else has a missing component_id.
 
-    Sets are told apart by 64-bit fingerprints. A group of candidates that is too large for one
-    task is dealt into tiles, and every two tiles meet in a task.
+    Sets are told apart by 64-bit fingerprints.
     """
     sets = stored(shingle_sets(docs, width, percent), "shingles")
     keyed = sets.select("node", F.explode("keys").alias("key")).withColumn(
         "first", F.expr("min(node) over (partition by key)"))
     maybe = (keyed.where("node <> first").select("node", "first")
              .union(sets.select("node", F.explode("peers"))))
-    groups = stored(connected(maybe), "groups")
-    groups = groups.union(groups.select("root", "root").distinct())
-
-    holders = (sets.groupBy("node").agg(F.min(F.struct(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")).alias("doc"),
-        F.max("n_shingles").alias("size")).join(groups, "node"))
-    tiles = holders.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / TILE_DOCUMENTS), F.ceil(F.sum("size") / TILE_SHINGLES)).alias("tiles"))
-    holders = stored(holders.join(tiles, "root").select(
-        "node", "root", "tiles", "doc.id", F.col("doc.text_key").alias("key"), "size"), "holders")
-    total, most = holders.agg(F.sum("size"), F.max("tiles")).first()
-    if not total:
-        links = groups.select("node", F.col("node").alias("link")).limit(0)
-    else:
-        shared = -(-total // TILE_SHINGLES)
-        tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-        other = F.explode(F.expr("sequence(0L, tiles - 1)"))
-        # Small groups share a task; two tiles of a large group meet in one of their own.
-        cell = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(
-            F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other")))
-        wanted = bounded_broadcast(holders.select("id", "key", "node", "root", "tiles"))
-        texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
-                            text_key().alias("key"), "text")
-        cells = (texts.join(wanted, ["id", "key"]).withColumn("tile", tile)
-                 .withColumn("other", other).select(cell.alias("cell"), "root", "node", "text"))
-
-        def check(table: pa.Table) -> pa.Table:
-            roots, hashes = table.column("root").to_numpy(), WordHashes()
-            nodes, texts = table.column("node").to_numpy(), table.column("text")
-            order = np.lexsort((nodes, roots))
-            new = np.ones(len(order), bool)
-            new[1:] = np.diff(nodes[order]) != 0  # rows that repeat a document are one
-            order = order[new]
-            found = [np.zeros((2, 0), np.int64)]
-            for at in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
-                if len(at) > 1:
-                    found.append(np.stack([nodes[at], linked_sets(nodes[at], [
-                        shingle_set(hashes.of(texts[int(i)].as_py().encode().lower().split()),
-                                    width) for i in at], percent)]))
-            node, link = np.concatenate(found, axis=1)
-            return pa.table({"node": node[node != link], "link": link[node != link]})
-
-        links = stored(cells.groupBy("cell").applyInArrow(check, "node long, link long"), "links")
-        if most > 1:
-            links = connected(links).withColumnRenamed("root", "link")
+
+    def members(links: DataFrame) -> DataFrame:
+        everyone = links.union(links.select("root", "root").distinct())
+        return everyone.join(holders, "node").select("node", "root", "size")
+
+    holders = sets.groupBy("node").agg(
+        F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")).alias("doc"),
+        F.max("n_shingles").alias("size"), F.any_value("sketch").alias("data"))
+    groups = members(stored(connected(maybe), "groups"))
+
+    def by_sketch(nodes: np.ndarray, sizes: np.ndarray, data: list[bytes]) -> np.ndarray:
+        return maybe_linked(nodes, sizes, [np.unpackbits(np.frombuffer(x, np.uint8))
+                                           for x in data], percent)
+
+    def by_text(nodes: np.ndarray, sizes: np.ndarray, data: list[str]) -> np.ndarray:
+        hashes = WordHashes()
+        return linked_sets(nodes, [shingle_set(hashes.of(x.encode().lower().split()), width)
+                                   for x in data], percent)
+
+    groups = members(within_groups(groups, holders.select("node", "data"), by_sketch,
+                                   2 * TILE_DOCUMENTS, 4 * TILE_SHINGLES))
+    wanted = bounded_broadcast(stored(groups.select("node").join(holders, "node").select(
+        "node", "doc.id", F.col("doc.text_key").alias("key")), "wanted"))
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_key().alias("key"),
+                        F.col("text").alias("data")).join(wanted, ["id", "key"])
+    links = within_groups(groups, texts.select("node", "data"), by_text, TILE_DOCUMENTS,
+                          TILE_SHINGLES).withColumnRenamed("root", "link")
     grouped = sets.select("doc_id", "text_key", "n_shingles", "node").join(links, "node", "left")
     grouped = grouped.withColumn("link", F.coalesce("link", "node"))
     lowest = (grouped.where("n_shingles > 0").groupBy("link")

@@ -30,7 +30,7 @@ WINDOW = 20
 PHRASE = 6
 # A phrase is written as PHRASE words of 21 bits in two numbers.
 WORD_BITS = 21
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # A word's place: the document's number, then 28 bits for the word's number in the document.
 PLACE_BITS = 28
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")

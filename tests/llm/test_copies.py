@@ -91,6 +91,13 @@ def test_sample_table_repeats(spark, data_root):
     assert as_rows(repeated_passages(spark, folder)) == removed([tuple(r) for r in rows])
 
 
+def test_tiles_find_the_same_groups(spark, monkeypatch):
+    docs = documents(spark)
+    whole = as_rows(near_copies(docs))
+    monkeypatch.setattr("tablewright.llm.near_copies.TILE_DOCUMENTS", 2)
+    assert [r[:4] for r in as_rows(near_copies(docs))] == [r[:4] for r in whole]
+
+
 def test_empty_tables(spark):
     docs = documents(spark).limit(0)
     assert near_copies(docs).count() == 0
