@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import (NO_ID, WordHashes, connected, mix, slices, stored,
-                                    utf8, window_hashes)
+from tablewright.llm.common import (NO_ID, WordHashes, connected, discard, mix, slices,
+                                    stored, utf8, window_hashes)
 from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
@@ -332,7 +332,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                         F.col("text").alias("data")).join(wanted, ["id", "key"])
     links = within_groups(groups, texts.select("node", "data"), by_text, TILE_DOCUMENTS,
                           TILE_SHINGLES).withColumnRenamed("root", "link")
-    grouped = sets.select("doc_id", "text_key", "n_shingles", "node").join(links, "node", "left")
+    # The keys take far more room than the rest and are not needed again.
+    documents = stored(sets.select("doc_id", "text_key", "n_shingles", "node"), "documents")
+    discard(sets)
+    grouped = documents.join(links, "node", "left")
     grouped = grouped.withColumn("link", F.coalesce("link", "node"))
     lowest = (grouped.where("n_shingles > 0").groupBy("link")
               .agg(F.min("doc_id").alias("component_id")))

@@ -33,6 +33,8 @@ WORD_BITS = 21
 BLOCK_BYTES = 4 << 20
 # A word's place: the document's number, then 28 bits for the word's number in the document.
 PLACE_BITS = 28
+# First and last starts of runs of repeated windows are broadcast up to this many numbers.
+BROADCAST_NUMBERS = 1_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -223,6 +225,20 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             .where("at > first")
             .groupBy(F.expr(f"shiftleft(shiftright(at, {PLACE_BITS}), {PLACE_BITS})").alias("doc"))
             .agg(F.collect_list((F.col("at") % (1 << PLACE_BITS)).cast("int")).alias("late")))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for starts in batch.column("late"):
+                at = np.sort(np.array(starts.as_py()))
+                new = np.flatnonzero(np.diff(at, prepend=at[0] - 2) > 1)
+                out.append(np.column_stack([at[new], np.append(at[new[1:] - 1], at[-1])]).ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array(out, pa.list_(pa.int32()))], names=["doc", "late"])
+
+    late = stored(late.mapInArrow(runs, "doc long, late array<int>"), "late")
+    if (late.agg(F.sum(F.size("late"))).first()[0] or 0) <= BROADCAST_NUMBERS:
+        late = F.broadcast(late)  # the texts then stay where they are
     done = found.where("kept_sha256 is not null").select(
         "row", "text", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
     open_ = found.where("kept_sha256 is null").join(late, F.col("place") == F.col("doc"), "left")
@@ -232,7 +248,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             texts, counts, sums = [], [], []
             for text, starts, more in zip(utf8(batch, "text"), batch.column("starts"),
                                           batch.column("late")):
-                text, gone = without_windows(text, starts.as_py() + (more.as_py() or []))
+                ends = more.as_py() or []
+                later = [i for lo, hi in zip(ends[::2], ends[1::2]) for i in range(lo, hi + 1)]
+                text, gone = without_windows(text, starts.as_py() + later)
                 texts.append(text.decode())
                 counts.append(gone)
                 sums.append(digest(text))
