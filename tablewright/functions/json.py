@@ -11,11 +11,14 @@ _NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 def parse_object(text: Column) -> Column:
     """The payload as a VARIANT when it is one valid JSON object, else NULL.
 
-    Variant parsing stops after the first value, so text trailing the closing brace is
-    rejected separately.
+    Variant parsing stops after the first value. The text is therefore parsed as a member of an
+    outer object that ends with the text's own hash: anything after the first value breaks the
+    outer object or hides that last member.
     """
-    v = F.try_parse_json(text)
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    outer = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":"'), F.md5(text),
+                                      F.lit('"}')))
+    v = F.try_variant_get(outer, "$.v", "variant")
+    whole = F.try_variant_get(outer, "$.end", "string") == F.md5(text)
     return F.when(whole & F.schema_of_variant(v).startswith("OBJECT<"), v)
 
 

@@ -17,7 +17,7 @@ def trim_space(c: Column) -> Column:
 def fold_key(c: Column) -> Column:
     """Trim white space and fold case, so spellings differing only in case and padding match.
 
-    Upper-casing before lower-casing applies the full case mapping (for example 'ß' -> 'ss'),
-    which is what Unicode case folding gives for such letters.
+    Upper-casing applies the full case mapping (for example 'ß' -> 'SS'), as Unicode case folding
+    does; the capital 'ẞ' has no such mapping and is replaced first.
     """
-    return F.lower(F.upper(trim_space(c)))
+    return F.upper(F.replace(trim_space(c), F.lit("ẞ"), F.lit("ß")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
+from tablewright.operators.reference import bounded_broadcast
 
 
 def exact_percentiles(values: DataFrame, group: str, value: str,
@@ -35,7 +36,8 @@ def exact_percentiles(values: DataFrame, group: str, value: str,
                  F.col("_q")[2 * i].alias("_lo"), F.col("_q")[2 * i + 1].alias("_hi"))
         for i, (name, (num, den)) in enumerate(fractions.items())])).alias("_b")) \
         .select(col(group), "_n", "_b.*")
-    tagged = values.select(col(group), col(value).alias("_v")).join(brackets, group)
+    tagged = values.select(col(group), col(value).alias("_v")).join(
+        bounded_broadcast(brackets), group)
     below = (tagged.where(F.col("_v") < F.col("_lo"))
              .groupBy(col(group), "_name").agg(F.count(F.lit(1)).alias("_below")))
     inside = (tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))

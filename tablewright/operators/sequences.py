@@ -18,13 +18,9 @@ from pyspark.sql import functions as F
 from tablewright.session import checkpoint_root
 
 
-# Largest number of rows one key may have for its rows to be scanned by a single task.
-MAX_GROUP_ROWS = 2_000_000
-
-
 def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
                  previous: Sequence[str] = (), running: Mapping[str, Column] | None = None,
-                 chunks: int | None = None, max_group_rows: int | None = None) -> DataFrame:
+                 chunks: int | None = None) -> DataFrame:
     """Add, per row, the previous row's values and running sums within the row's key.
 
     * ``previous``: for each column ``c``, ``prev_<c>`` is ``c`` on the row before this one
@@ -33,31 +29,9 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
       rows up to and including this one.
 
     ``order`` must give the rows of a key a total order (ties are scanned in an unspecified
-    order). A count per key (partial aggregation over the key column) checks the largest
-    group first: up to ``max_group_rows`` rows a plain window over the key is used; beyond
-    it the rows are cut into ``chunks`` ranges (default: the shuffle partition count).
-    ``max_group_rows`` defaults to ``MAX_GROUP_ROWS``.
+    order). The rows are cut into ``chunks`` ranges (default: the shuffle partition count).
     """
     running = dict(running or {})
-    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    largest = df.groupBy(F.col(key)).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        return _window_scan(df, key, order, previous, running)
-    return _chunked_scan(df, key, order, previous, running, chunks)
-
-
-def _window_scan(df: DataFrame, key: str, order: Sequence[Column], previous: Sequence[str],
-                 running: Mapping[str, Column]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    return df.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in previous],
-        *[F.sum(expr).over(upto).alias(name) for name, expr in running.items()])
-
-
-def _chunked_scan(df: DataFrame, key: str, order: Sequence[Column], previous: Sequence[str],
-                  running: Mapping[str, Column], chunks: int | None) -> DataFrame:
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)

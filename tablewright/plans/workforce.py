@@ -171,8 +171,10 @@ def top_scorers_per_department(spark: SparkSession, tables_dir: str, top: int =
 def division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount, departments and mean score of current employees per division."""
     pop = current_employees(spark, tables_dir)
-    divisions = bounded_broadcast(_departments(spark, tables_dir)
-                                  .select(F.col("dept_name").alias("department"), "division"))
+    # Departments that share a name count as the one of smallest dept_id, as in the mapping.
+    divisions = bounded_broadcast(
+        _departments(spark, tables_dir).groupBy(F.col("dept_name").alias("department"))
+        .agg(F.min_by("division", "dept_id").alias("division")))
     joined = pop.join(divisions, "department", "left")
     division = F.when(F.col("department") == UNASSIGNED, F.lit(UNASSIGNED)) \
         .otherwise(F.col("division"))

@@ -163,3 +163,25 @@ def test_clean_run_on_empty_input(spark, scratch):
     assert run.rows_written == 0
     assert tuple(spark.read.parquet(f"{run.reports_path}/null_profile").first()) == \
         (None, None, None, None)
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    """The payloads are made up."""
+    from tablewright.functions.json import parse_object
+    cases = {'{"a":1}': True, ' {} ': True, '{"a":1}{"b":2}': False, '{"c":"x"} junk }': False,
+             '{"a":1},"end":"x"': False, '[1]': False, '"x"': False, '': False, '{"a":': False}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    found = df.select("t", parse_object(F.col("t")).isNotNull()).collect()
+    assert {r[0]: r[1] for r in found} == cases
+
+
+def test_sharp_s_matches_its_capitals(spark):
+    from tablewright.functions.text import fold_key
+    df = spark.createDataFrame([(" Maß",), ("MASS ",), ("maẞ",)], "t string")
+    assert df.select(fold_key(F.col("t"))).distinct().count() == 1
+
+
+def test_every_rejected_file_is_reported(spark):
+    from tablewright.plans.etl import report_rejected
+    path = report_rejected(spark.range(30).selectExpr("concat('f', id) AS file_path"))
+    assert spark.read.parquet(path).count() == 30

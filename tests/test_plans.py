@@ -58,12 +58,16 @@ def test_no_python_evaluation(spark, sf01, job):
         assert node not in plan
 
 
-def test_ordered_scan_uses_ranges_only_beyond_the_size_bound(spark, sf01, monkeypatch):
-    from tablewright.operators import sequences
-    plain = plan_text(workforce.rating_movements(spark, sf01))
-    assert "rangepartitioning" not in plain
-    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 0)
-    chunked = workforce.rating_movements(spark, sf01)
-    text = chunked._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning(_chunk" in text
-    assert chunked.count() > 0
+def test_ordered_scan_cuts_every_history_into_chunks(spark, sf01):
+    plan = plan_text(workforce.rating_movements(spark, sf01))
+    assert "Exchange hashpartitioning(_chunk" in plan
+
+
+def test_headers_and_brackets_do_not_shuffle_the_rows_they_meet(spark, sf01):
+    """With Spark's own small-table broadcasts off, only the checked ones remain."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(landing.landing_csv_strict_parse(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
