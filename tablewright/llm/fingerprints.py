@@ -19,7 +19,7 @@ from tablewright.llm.common import NO_ID, Blocks, WordHashes, mix, window_hashes
 from tablewright.sources.tables import read_table
 
 BITS = 256
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 # One number per 64 bits of a fingerprint, mixed into the hash of a term.
 SALTS = np.array([[0x243F6A8885A308D3], [0x13198A2E03707344], [0xA4093822299F31D0],
                   [0x082EFA98EC4E6C89]], np.uint64)
