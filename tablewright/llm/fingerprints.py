@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import NO_ID, Blocks, WordHashes, mix, window_hashes
+from tablewright.llm.common import NO_ID, Blocks, mix, window_hashes, word_hashes
 from tablewright.sources.tables import read_table
 
 BITS = 256
@@ -25,9 +25,9 @@ SALTS = np.array([[0x243F6A8885A308D3], [0x13198A2E03707344], [0xA4093822299F31D
                   [0x082EFA98EC4E6C89]], np.uint64)
 
 
-def simhash(text: str, hashes: WordHashes) -> np.ndarray:
+def simhash(text: str) -> np.ndarray:
     """The fingerprint as ``BITS`` / 8 bytes; all zero for a text without words."""
-    words = hashes.of(text.lower().encode().split())
+    words = word_hashes(text.lower().encode().split())
     terms, counts = np.unique(window_hashes(words, 2) if len(words) > 1 else words,
                               return_counts=True)
     votes = np.zeros(BITS, np.float32)
@@ -85,19 +85,19 @@ def compare_edited(docs: DataFrame) -> DataFrame:
               "edited_fingerprint string, near_edited double, near_next double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held = WordHashes(), None
+        held = None
         for batch in batches:
             out = []
             for block, extra, doc_id, text in zip(*(batch.column(c).to_pylist() for c in
                                                     ("block", "extra", "doc_id", "text"))):
                 if held is None and extra:
                     continue
-                own = simhash(text, hashes)
+                own = simhash(text)
                 if held is not None:
                     last_id, last_text, last = held
                     third = len(last_text) // 3
                     edited = last_text[:len(last_text) - third] + text[:third]
-                    changed = simhash(edited, hashes)
+                    changed = simhash(edited)
                     out.append((last_id, len(last_text),
                                 hashlib.sha256(edited.encode()).hexdigest(), last.tobytes().hex(),
                                 changed.tobytes().hex(), likeness(last, changed),

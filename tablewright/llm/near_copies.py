@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import (NO_ID, WordHashes, connected, discard, mix, slices,
-                                    stored, utf8, window_hashes)
+from tablewright.llm.common import (NO_ID, connected, discard, mix, slices, stored,
+                                    utf8, window_hashes, word_hashes)
 from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
@@ -169,12 +169,11 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     name that set among their ``peers``. A key is thus sent once per thousand texts at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
             sizes, nodes, sketches, lists, seen = [], [], [], [], set()
             for text in utf8(batch, "text"):
                 words = (text or b"").lower().split()
-                shingles = shingle_set(hashes.of(words), width)
+                shingles = shingle_set(word_hashes(words), width)
                 node = int(mix(shingles, SUM_SEED).sum().astype(np.int64))
                 lists.append(np.zeros(0, np.uint64) if node in seen or not len(shingles)
                              else np.unique(block_keys(shingles, percent)))
@@ -320,8 +319,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                                            for x in data], percent)
 
     def by_text(nodes: np.ndarray, sizes: np.ndarray, data: list[str]) -> np.ndarray:
-        hashes = WordHashes()
-        return linked_sets(nodes, [shingle_set(hashes.of(x.encode().lower().split()), width)
+        return linked_sets(nodes, [shingle_set(word_hashes(x.encode().lower().split()), width)
                                    for x in data], percent)
 
     groups = members(within_groups(groups, holders.select("node", "data"), by_sketch,

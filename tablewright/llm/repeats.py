@@ -14,28 +14,30 @@ windows contain the same short phrase of smallest hash, so it is enough to look
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.llm.common import NO_ID, Blocks, WordHashes, slices, stored, utf8, window_hashes
+from tablewright.llm.common import NO_ID, Blocks, slices, stored, utf8, window_hashes, word_hashes
 from tablewright.sources.tables import read_table
 
 WINDOW = 20
 PHRASE = 6
 # A phrase is written as PHRASE words of 21 bits in two numbers.
 WORD_BITS = 21
+# The automaton reads a word as so many letters of 7 bits.
+LETTERS = 3
 BLOCK_BYTES = 4 << 20
 # A word's place: the document's number, then 28 bits for the word's number in the document.
 PLACE_BITS = 28
 # First and last starts of runs of repeated windows are broadcast up to this many numbers.
 BROADCAST_NUMBERS = 1_000_000
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,13 +75,12 @@ def recurring_phrases(rows: DataFrame) -> DataFrame:
     however often it occurs there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
             found = [np.zeros((0, 4), np.int64)]
             for block, text in zip(batch.column("block").to_pylist(), utf8(batch, "text")):
                 words = (text or b"").split()
                 if len(words) >= WINDOW:
-                    phrases, again = smallest_phrases(hashes.of(words))
+                    phrases, again = smallest_phrases(word_hashes(words))
                     found.append(np.column_stack([phrases, np.full(len(phrases), block), again]))
             rows = np.concatenate(found)
             rows = rows[np.lexsort(rows.T[2::-1])]
@@ -97,17 +98,28 @@ def recurring_phrases(rows: DataFrame) -> DataFrame:
             .where(F.col("all") > 1).select("block", "a", "b"))
 
 
+def letters(words: np.ndarray) -> str:
+    """Words of phrases as text for the automaton, each as ``LETTERS`` characters.
+
+    The automaton searches a node's children one by one, so a small alphabet keeps it fast. Each
+    place in a word has letters of its own; phrases therefore match at the start of words only.
+    """
+    codes = words[:, None] >> np.array([14, 7, 0]) & 127 | np.array([128, 256, 384])
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def automaton(a: np.ndarray, b: np.ndarray):
-    """An Aho-Corasick automaton over words that finds the given phrases; None without any."""
+    """An Aho-Corasick automaton that finds the given phrases in ``letters``; None without any."""
     import ahocorasick
 
-    mask = (1 << WORD_BITS) - 1
-    machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in zip(*((half >> shift & mask).tolist() for half in (a, b)
-                        for shift in (2 * WORD_BITS, WORD_BITS, 0))):
-        machine.add_word(phrase)
-    if not len(machine):
+    if not len(a):
         return None
+    words = np.stack([half >> shift & (1 << WORD_BITS) - 1 for half in (a, b)
+                      for shift in (2 * WORD_BITS, WORD_BITS, 0)], axis=1)
+    text, size = letters(words.ravel()), PHRASE * LETTERS
+    machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start in range(0, len(text), size):
+        machine.add_word(text[start:start + size])
     machine.make_automaton()
     return machine
 
@@ -126,8 +138,9 @@ def without_windows(text: bytes, starts: list[int]) -> tuple[bytes, int]:
 
     White space before a removed word goes with it; all else stays as it was.
     """
-    spans = [m.span() for m in WORD.finditer(text)]
-    change = np.zeros(len(spans) + 1, np.int32)
+    space = SPACE[np.frombuffer(text, np.uint8)]
+    ends = np.flatnonzero(np.diff(space, prepend=True, append=True))[1::2]
+    change = np.zeros(len(ends) + 1, np.int32)
     at = np.unique(np.array(starts, np.int64))
     change[at] += 1
     change[at + WINDOW] -= 1
@@ -135,8 +148,8 @@ def without_windows(text: bytes, starts: list[int]) -> tuple[bytes, int]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
     pieces, last = [], 0
     for lo, hi in zip(edges[::2], edges[1::2]):
-        pieces.append(text[last:spans[lo - 1][1] if lo else 0])
-        last = spans[hi - 1][1]
+        pieces.append(text[last:ends[lo - 1] if lo else 0])
+        last = ends[hi - 1]
     return b"".join([*pieces, text[last:]]), int(gone.sum())
 
 
@@ -171,14 +184,14 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     def find(key: tuple, texts: pa.Table, phrases: pa.Table) -> pa.Table:
         texts = texts.sort_by("key")
         machine = automaton(*(phrases.column(c).to_numpy() for c in "ab"))
-        hashes, found, counts, windows = WordHashes(), [], [], [np.zeros(0, np.uint64)]
+        found, counts, windows = [], [], [np.zeros(0, np.uint64)]
         for i, text in enumerate(texts.column("text").cast(pa.binary())):
             words = (text.as_py() or b"").split()
             counts.append(len(words))
             starts = np.zeros(0, np.int64)
             if machine and len(words) >= WINDOW:
-                own = hashes.of(words)
-                hits = [end for end, _ in machine.iter(tuple(phrase_words(own).tolist()))]
+                own = word_hashes(words)
+                hits = [end // LETTERS for end, _ in machine.iter(letters(phrase_words(own)))]
                 if hits:
                     starts = windows_near(hits, len(words))
                     windows.append(window_hashes(own, WINDOW)[starts])
@@ -204,10 +217,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             out["hashes"].append(w[~gone])
         raw = texts.column("text").cast(pa.binary()).to_pylist()
         busy = [len(s) > 0 for s in found]
+        text = texts.column("text")
         return pa.table({
             "row": texts.column("row"),
-            "text": pa.array([t.decode() if t is not None and (keep_text or b) else None
-                              for t, b in zip(raw, busy)], pa.string()),
+            "text": text if keep_text else pc.if_else(pa.array(busy, pa.bool_()), text, None),
             "place": pa.array((before[key[0].as_py()] + rank) << PLACE_BITS, pa.int64()),
             "n_words": pa.array(counts, pa.int64()),
             "kept_sha256": pa.array([None if b else digest(t or b"") for t, b in zip(raw, busy)],

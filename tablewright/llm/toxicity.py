@@ -162,8 +162,9 @@ def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
                  most: int = MOST_LABELLED) -> GradeModel:
     """Fit a model on ``labels`` (doc_id and grades from 0 up) and the texts of ``docs``.
 
-    Labels that only say yes or no (0 or 1) are graded by ``grade_flags``. At most about ``most`` graded documents are used, chosen by a hash of doc_id. Their features
-    are computed where the texts are; only feature numbers reach the driver.
+    Labels that only say yes or no (0 or 1) are graded by ``grade_flags``. At most
+    about ``most`` graded documents are used, chosen by a hash of doc_id. Their features are
+    computed where the texts are; only feature numbers reach the driver.
     """
     grades = labels.select("doc_id", F.col(label).cast("int").alias("grade")).where(
         "doc_id is not null and grade is not null")

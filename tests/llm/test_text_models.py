@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import extract, fingerprints, toxicity, urls
-from tablewright.llm.common import WordHashes
 
 from .corpus import as_rows, documents
 
@@ -144,8 +143,8 @@ def test_edited_versions(spark, monkeypatch):
 
 
 def test_near_fingerprints_match_all_pairs(spark):
-    rng, hashes = random.Random(1), WordHashes()
-    prints = {fingerprints.simhash(" ".join(rng.choices("abcdefghij", k=30)), hashes).tobytes()
+    rng = random.Random(1)
+    prints = {fingerprints.simhash(" ".join(rng.choices("abcdefghij", k=30))).tobytes()
               for _ in range(20)}
     for p in list(prints):
         for flips in (1, 3, 4):
