@@ -81,21 +81,25 @@ def run_event_consumer(spark: SparkSession, source_dir: str, schema: T.StructTyp
         .trigger(availableNow=True).start())
 
 
-def training_day_contributions(events: DataFrame) -> DataFrame:
-    """Per (day window, department): counted training starts, completions and completed
-    hours of the given (already de-duplicated) events; works on a stream or a table.
+def timely_training(events: DataFrame) -> DataFrame:
+    """The training starts and completions that count.
 
     An event counts only when it was received at most two days after it happened. The rule is
     per event rather than a watermark, so the result never depends on arrival order or on how
     the stream was batched.
     """
-    kind = F.lower("event_type")
-    counted = events.where(
-        kind.isin("training_started", "training_completed")
+    return events.where(
+        F.lower("event_type").isin("training_started", "training_completed")
         & (F.col("received_at") <= F.col("event_time") + F.expr(
             f"INTERVAL {LATENESS_LIMIT_HOURS} HOURS")))
+
+
+def training_day_contributions(events: DataFrame) -> DataFrame:
+    """Per (day window, department): training starts, completions and completed hours of
+    ``timely_training`` events without redeliveries; works on a stream or a table."""
+    kind = F.lower("event_type")
     hours = number_member(parse_object(F.col("payload")), "hours")
-    return (counted.groupBy(F.window("event_time", "1 day").start.alias("window_start"),
+    return (events.groupBy(F.window("event_time", "1 day").start.alias("window_start"),
                             "department")
             .agg(F.count_if(kind == "training_started").alias("n_started"),
                  F.count_if(kind == "training_completed").alias("n_completed"),
@@ -109,13 +113,14 @@ def run_training_windows(spark: SparkSession, source_dir: str, schema: T.StructT
                          redelivery_horizon: str | None = None) -> None:
     """Stream events into daily training windows.
 
-    One checkpointed query: redeliveries are dropped by de-duplication state, and the window
+    One checkpointed query: redeliveries, which are equal copies, are dropped by de-duplication
+    state, which holds only the ids of events that count, and the window
     counts are a streaming aggregation whose state is one row per (day, department). Each
     micro-batch emits the complete window table, written under its batch id; a re-run batch
     rewrites its own version, so every version is exact.
     """
-    fresh = dedup_events(event_stream(spark, source_dir, schema, files_per_batch),
-                         redelivery_horizon)
+    events = timely_training(event_stream(spark, source_dir, schema, files_per_batch))
+    fresh = dedup_events(events, redelivery_horizon)
     windows = training_day_contributions(fresh)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
