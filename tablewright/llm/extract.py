@@ -4,12 +4,16 @@ Every element gets a density: characters per tag, lowered for link text. The ele
 children's densities add up to the most holds the article; the subtree is widened towards the
 body while the parent stays denser than the body as a whole. When the page marks its article
 (``article`` or ``main``), the search stays inside the densest such element and takes all of it.
+
+Forms and elements named like menus, adverts and notices are left out, but only once the whole page
+is known: layouts also use such names, and forms, for what surrounds the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,7 +25,7 @@ from tablewright.sources.tables import read_table
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of the article.
-SKIPPED = frozenset("head title script style noscript template nav footer aside form button select "
+SKIPPED = frozenset("head title script style noscript template nav footer aside button select "
                     "textarea iframe object svg canvas audio video menu dialog".split())
 # Elements that run inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
@@ -39,6 +43,10 @@ NOISE = re.compile(
     r"popup|promo|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|"
     r"toolbar|widget)(?:[-_](?:box|list|area|section|bar|wrap|wrapper|block|container|\d+))*"
     r"(?=$|\s)", re.I)
+# Names of texts that can be longer than the article without being it.
+LONG_NOISE = re.compile("comment|disqus|replies|cookie|consent")
+# Elements of one name that together hold a larger share of the page's text are no noise.
+NOISE_SHARE, LONG_NOISE_SHARE = 1 / 3, 0.9
 
 
 class Tree(HTMLParser):
@@ -51,6 +59,8 @@ class Tree(HTMLParser):
         self.open, self.inline = [0], []
         self.block = 0
         self.text: list[tuple[int, int, str]] = []
+        # What makes an element look like noise: its names without their numbers, or "form".
+        self.noise: dict[int, set[str]] = {}
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -81,9 +91,13 @@ class Tree(HTMLParser):
         up = self.open[-1]
         landmark = self.within(LANDMARKS)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        noise = (NOISE.findall(names.lower()) if names and tag not in ("html", "body", "main")
+                 else [])
         skip = (self.skip[up] or tag in SKIPPED or tag == "header" and not landmark
-                or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-                or tag not in ("html", "body", "main") and bool(names and NOISE.search(names)))
+                or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
+        if not skip and (noise or tag == "form"):
+            self.noise[len(self.tag)] = ({name.strip().rstrip("-_0123456789") for name in noise}
+                                         | ({"form"} if tag == "form" else set()))
         self.open.append(len(self.tag))
         self.tag.append(tag)
         self.parent.append(up)
@@ -117,6 +131,53 @@ class Tree(HTMLParser):
                 self.links[here] += size
 
 
+def skip_noise(tree: Tree) -> None:
+    """Skip forms and elements with a noise name, unless they surround the page's content.
+
+    They do if the elements of that name hold much of the page's text, or if the page's ``main``,
+    ``article`` or ``h1`` is inside and there is none with less noise around it. Link text does
+    not count, except in forms.
+    """
+    if not tree.noise:
+        return
+    n, parent = len(tree.tag), tree.parent
+    own = [c - links for c, links in zip(tree.chars, tree.links)]
+    chars, plain, end = tree.chars.copy(), own.copy(), list(range(1, n + 1))
+    for i in range(n - 1, 0, -1):
+        up = parent[i]
+        chars[up] += chars[i]
+        plain[up] += plain[i]
+        end[up] = max(end[up], end[i])
+    held, until = Counter(), {}
+    for i, names in tree.noise.items():
+        for name in names:
+            if i >= until.get(name, 0):  # not inside another element of that name
+                held[name] += (chars if name == "form" else plain)[i]
+                until[name] = end[i]
+    layout = {name for name, size in held.items()
+              if size > (chars if name == "form" else plain)[0]
+              * (LONG_NOISE_SHARE if LONG_NOISE.search(name) else NOISE_SHARE)}
+    noise = {i for i, names in tree.noise.items() if not names <= layout}
+    for tag in ("main", "article", "h1"):
+        marks = [i for i in range(n) if tree.tag[i] == tag and chars[i]]
+        if not marks or not noise:
+            continue
+        around = [0] * n
+        for i in range(1, n):
+            around[i] = around[parent[i]] + (i in noise)
+        if tag == "article":  # not a reader's comment, nor a teaser beside the content
+            free = sum(size for size, depth in zip(own, around) if not depth)
+            marks = [i for i in marks if not around[i] or i not in noise and plain[i] > free]
+        least = min((around[i] for i in marks), default=0)
+        for i in marks:
+            if around[i] == least:
+                while i > 0:
+                    noise.discard(i)
+                    i = parent[i]
+    for i in range(1, n):
+        tree.skip[i] = tree.skip[i] or i in noise or tree.skip[parent[i]]
+
+
 def densities(tree: Tree) -> list[float]:
     """The composite density of every element; 0 for skipped ones."""
     chars, links, tags, link_tags = tree.chars, tree.links, tree.tags, tree.link_tags
@@ -172,10 +233,11 @@ def main_text(html: str | None) -> str:
     if re.match(r"<[!/?a-zA-Z]", tree.rawdata):
         tree.rawdata = ""  # a comment or tag that the end of the page cuts off
     tree.close()
+    skip_noise(tree)
     root = article_root(tree)
-    kept = [i == root for i in range(len(tree.tag))]
+    kept = [i == root and not tree.skip[i] for i in range(len(tree.tag))]
     for i in range(root + 1, len(kept)):
-        kept[i] = kept[tree.parent[i]]
+        kept[i] = kept[tree.parent[i]] and not tree.skip[i]
     blocks: dict[int, list[str]] = {}
     for node, block, text in tree.text:
         if kept[node]:

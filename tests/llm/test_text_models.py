@@ -115,6 +115,39 @@ def test_page_text(tags):
     assert extract.main_text(PAGE.format(open=tags[0], close=tags[1])) == ARTICLE
 
 
+PARAGRAPHS = [f"Paragraph {i} of the article is a sentence of its own, about as long as others."
+              for i in range(12)]
+BESIDE = """<div class="menu"><a href="/a">Start</a></div>{}<div class="sidebar"><p>About us.</p></div>
+<div id="comments"><ol><li class="comment"><article id="div-comment-1"><p>A reader says that this was
+a very good article.</p></article></li></ol></div>"""
+
+
+@pytest.mark.parametrize("layout,paragraph", [
+    ('<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">More</div></div>',
+     "<p>{}</p>"),
+    ('<div class="content-sidebar-wrap"><article>{}</article></div>', "<p>{}</p>"),
+    ('<div class="elementor">{}</div>', '<div class="elementor-element elementor-widget" id="widget-7">'
+     '<div class="elementor-widget-container"><p>{}</p></div></div>'),
+    ('<article><div class="page-banner"><h1>Title</h1></div>{}</article>', "<p>{}</p>")])
+@pytest.mark.parametrize("page", ["<body>{}</body>",
+                                  '<body><form id="aspnetForm" action="./">{}</form></body>'])
+def test_layouts_named_like_noise(page, layout, paragraph):
+    html = page.format(BESIDE.format(layout.format("".join(map(paragraph.format, PARAGRAPHS)))))
+    title = ["Title"] if "h1" in layout else []
+    assert extract.main_text(html) == "\n".join(title + PARAGRAPHS)
+
+
+def test_long_comments_and_teasers_stay_out():
+    comments = "".join(f'<li class="comment"><article id="div-comment-{i}"><p>{p}</p></article></li>'
+                       for i, p in enumerate(PARAGRAPHS))
+    teasers = '<div class="related"><article><p>Read this too.</p></article></div>'
+    for tag in ("article", "div"):
+        html = (f"<main><{tag}><p>{'</p><p>'.join(PARAGRAPHS[:4])}</p></{tag}>{teasers}"
+                f'<div id="comments"><ol>{comments}</ol></div></main>')
+        assert extract.main_text(html) == "\n".join(PARAGRAPHS[:4])
+        assert extract.main_text(html.replace("main>", "div>")) == "\n".join(PARAGRAPHS[:4])
+
+
 def test_odd_pages(spark):
     assert extract.main_text("just text &lt;b&gt;") == "just text <b>"
     assert extract.main_text("<p>unclosed <!-- comment") == "unclosed"
