@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     rows = rows.withColumn("block", blocks.of("key"))
     phrases = recurring_phrases(rows)
     schema = T.StructType(rows.select("row", "text").schema.fields + T.StructType.fromDDL(
-        "place long, n_words long, kept_sha256 string, starts array<int>, asked array<int>, "
+        "place long, copy int, n_words long, kept_sha256 string, starts array<int>, asked array<int>, "
         "hashes array<long>").fields)
 
     def find(key: tuple, texts: pa.Table, phrases: pa.Table) -> pa.Table:
@@ -199,6 +199,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         # The earliest of equal windows: rows of one doc_id share a rank.
         ids = texts.column("key").to_numpy()
         rank = np.cumsum(np.append(0, ids[1:] != ids[:-1])) if len(ids) else ids
+        copy = np.arange(len(ids)) - np.searchsorted(ids, ids)  # tells such rows apart
         number = np.repeat(np.arange(len(ids)), [len(s) for s in found])
         start = np.concatenate(found) if found else np.zeros(0, np.int64)
         window = np.concatenate(windows)
@@ -222,6 +223,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             "row": texts.column("row"),
             "text": text if keep_text else pc.if_else(pa.array(busy, pa.bool_()), text, None),
             "place": pa.array((before[key[0].as_py()] + rank) << PLACE_BITS, pa.int64()),
+            "copy": pa.array(copy, pa.int32()),
             "n_words": pa.array(counts, pa.int64()),
             "kept_sha256": pa.array([None if b else digest(t or b"") for t, b in zip(raw, busy)],
                                     pa.string()),
@@ -232,11 +234,12 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     found = stored(rows.groupBy("block").cogroup(phrases.groupBy("block"))
                    .applyInArrow(find, schema), "passages")
     asked = found.where(F.size("asked") > 0).select(
-        "place", F.explode(F.arrays_zip("asked", "hashes")).alias("w")).select(
-        F.col("w.hashes").alias("hash"), (F.col("place") + F.col("w.asked")).alias("at"))
+        "place", "copy", F.explode(F.arrays_zip("asked", "hashes")).alias("w")).select(
+        F.col("w.hashes").alias("hash"), (F.col("place") + F.col("w.asked")).alias("at"), "copy")
     late = (asked.withColumn("first", F.expr("min(at) over (partition by hash)"))
             .where("at > first")
-            .groupBy(F.expr(f"shiftleft(shiftright(at, {PLACE_BITS}), {PLACE_BITS})").alias("doc"))
+            .groupBy(F.expr(f"shiftleft(shiftright(at, {PLACE_BITS}), {PLACE_BITS})").alias("doc"),
+                     F.col("copy").alias("doc_copy"))
             .agg(F.collect_list((F.col("at") % (1 << PLACE_BITS)).cast("int")).alias("late")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,14 +250,16 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 new = np.flatnonzero(np.diff(at, prepend=at[0] - 2) > 1)
                 out.append(np.column_stack([at[new], np.append(at[new[1:] - 1], at[-1])]).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(out, pa.list_(pa.int32()))], names=["doc", "late"])
+                [batch.column("doc"), batch.column("doc_copy"), pa.array(out, pa.list_(pa.int32()))],
+                names=["doc", "doc_copy", "late"])
 
-    late = stored(late.mapInArrow(runs, "doc long, late array<int>"), "late")
+    late = stored(late.mapInArrow(runs, "doc long, doc_copy int, late array<int>"), "late")
     if (late.agg(F.sum(F.size("late"))).first()[0] or 0) <= BROADCAST_NUMBERS:
         late = F.broadcast(late)  # the texts then stay where they are
     done = found.where("kept_sha256 is not null").select(
         "row", "text", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
-    open_ = found.where("kept_sha256 is null").join(late, F.col("place") == F.col("doc"), "left")
+    open_ = found.where("kept_sha256 is null").join(
+        late, (F.col("place") == F.col("doc")) & (F.col("copy") == F.col("doc_copy")), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -85,6 +85,21 @@ def test_repeats_match_every_window(spark):
     assert sum(r[2] for r in expected) > 500
 
 
+def test_repeats_across_blocks_of_texts_that_share_a_doc_id(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.repeats.BLOCK_BYTES", 2000)
+    passages = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
+    filler = [" ".join(f"f{n}x{i}" for i in range(100)) for n in range(40)]
+    rows = [*enumerate(filler), (0, passages[0]), (1, passages[1]), (2, passages[2]),
+            (39, f"{filler[0][:300]} own {passages[0]}"), (39, passages[1] + " own words at the end"),
+            (39, " ".join(f"g{i}" for i in range(60)) + " " + passages[2]), (39, passages[2])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = remove_repeats(df).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+    assert as_rows(found) == removed(rows)
+    docs = documents(spark)
+    found = remove_repeats(docs).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+    assert as_rows(found) == removed([(r.doc_id, r.text) for r in docs.collect()])
+
+
 def test_sample_table_repeats(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
