@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 14
 NGRAMS = (3, 4, 5)
 MOST_LABELLED = 20_000
+HASHES = 1 << 48
 
 
 def host_of(url: str) -> Column:
@@ -67,15 +68,20 @@ def fit_url_model(labelled: DataFrame, seed: int = 7) -> LogisticRegressionModel
     """Fit the classifier on ``labelled``: columns ``url`` and ``blocked`` (0 or 1).
 
     Rows without a label are left out. At most about ``MOST_LABELLED`` rows are used, chosen by
-    a hash of the URL so that reruns agree.
+    a hash of the URL so that reruns agree. The rarer label keeps all its rows up to half of them.
     """
     rows = labelled.where("blocked is not null").select(
         host_of("url").alias("host"), path_of("url").alias("path"),
         F.col("blocked").cast("double").alias("label"))
-    n = rows.count()
-    if n > MOST_LABELLED:
-        rows = rows.where(F.pmod(F.xxhash64("host", "path", F.lit(seed)), F.lit(1_000_000))
-                          < int(1_000_000 * MOST_LABELLED / n))
+    sizes = sorted((n, label) for label, n in rows.groupBy("label").count().collect())
+    if sum(n for n, _ in sizes) > MOST_LABELLED:
+        left, limits = MOST_LABELLED, []
+        for i, (n, label) in enumerate(sizes):
+            taken = min(n, left // (len(sizes) - i))
+            left -= taken
+            limits += [F.lit(label), F.lit(HASHES * taken // n)]
+        rows = rows.where(F.pmod(F.xxhash64("host", "path", F.lit(seed)), F.lit(HASHES))
+                          < F.create_map(*limits)[F.col("label")])
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     return LogisticRegression(regParam=0.001, maxIter=50).fit(counts.transform(with_ngrams(rows)))
 

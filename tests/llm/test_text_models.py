@@ -97,6 +97,19 @@ def test_url_model_on_held_out_hosts(spark):
     assert all(r.rule is None for r in rows)
 
 
+def test_url_model_keeps_a_rare_label(spark, monkeypatch):
+    """The hosts are made up."""
+    monkeypatch.setattr(urls, "MOST_LABELLED", 300)
+    rows = [(f"https://host{i * 7919 % 10007}.example.com/{i}", 0) for i in range(6000)]
+    rows += [(f"https://casino-{name}.example.com/", 1) for name in "abcdefghijklmnopqrst"]
+    model = urls.fit_url_model(spark.createDataFrame(rows, "url string, blocked int"))
+    asked = spark.createDataFrame([(f"https://casino-{i}x.example.com/", 1) for i in range(20)]
+                                  + [(f"https://host{i}.example.com/", 0) for i in range(20)],
+                                  "url string, blocked int")
+    judged = urls.judge_urls(asked, "url", {}, model, keep=("blocked",)).collect()
+    assert all((r.verdict == "block") == bool(r.blocked) for r in judged)
+
+
 PAGE = """<html><head><title>Not this</title><style>p{{}}</style></head><body class="has-sidebar">
 <div class="menu"><a href="/a">Start</a> <a href="/b">News</a></div>{open}
 <h1>Fish &amp; chips</h1><p>The first   paragraph is long enough to be
