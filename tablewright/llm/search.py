@@ -18,20 +18,26 @@ from tablewright.sources.tables import read_table
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 DIMENSIONS = 8
-# Larger components could push an inner product beyond 64 bits.
-LARGEST = 1 << 24
+# Squares of larger components are not finite; single-precision vectors never reach it.
+LARGEST = 1e150
+# Whole numbers below this size are exact as doubles.
+EXACT = 1 << 53
+LONGS = (-(1 << 63), (1 << 63) - 1)
 NO_ID = (1 << 63) - 1
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x); NULL for vectors that take no part.
+    """Each component x as floor(scale * x), in doubles; NULL for vectors that take no part.
 
-    These are missing vectors and those with a missing, non-finite or huge component.
+    These are missing vectors and those with a missing or non-finite component.
     """
-    x = F.transform(vector, lambda v: F.floor(v.cast("double") * scale))
+    def whole(v: Column) -> Column:
+        x = v.cast("double") * scale
+        return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
     fine = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v)
                     & (F.abs(v.cast("double")) * scale < LARGEST))
-    return F.when(fine, x.cast("array<int>"))
+    return F.when(fine, F.transform(vector, whole))
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -43,31 +49,43 @@ def matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def best_in_block(query: np.ndarray, block: np.ndarray, rest: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray]:
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and scores of the ``k`` best vectors of a block, ties to the smaller id.
 
     ``rest[j]`` is the length of each vector over the dimensions from ``j * DIMENSIONS`` on.
+    Scores are exact 64-bit numbers, or the nearest one if they do not fit; the scores as doubles
+    follow, which put those in order.
     """
     alive, score = np.arange(block.shape[1]), np.zeros(block.shape[1])
+    # No sum in doubles is further off than this.
+    error = 1e-15 * (len(query) + DIMENSIONS) * np.linalg.norm(query) * rest[0]
     for j, start in enumerate(range(0, len(query), DIMENSIONS)):
         part = slice(start, start + DIMENSIONS)
         score = score + query[part] @ (block[part] if len(alive) == block.shape[1]
                                        else block[part, alive])
-        reach = np.linalg.norm(query[start + DIMENSIONS:]) * rest[j + 1][alive]
+        reach = np.linalg.norm(query[start + DIMENSIONS:]) * rest[j + 1][alive] + error[alive]
         if len(alive) > k:
             floor = np.partition(score - reach, len(alive) - k)[len(alive) - k]
-            kept = score + reach >= floor - 0.5 - 1e-9 * abs(floor)
+            kept = score + reach >= floor
             if not kept.all():
                 alive, score = alive[kept], score[kept]
-    order = np.lexsort((ids[alive], -score))[:k]
-    return alive[order], score[order]
+    if len(alive) and np.linalg.norm(query) * rest[0][alive].max() >= EXACT / 2:
+        asked = [int(x) for x in query]
+        exact = [sum(x * int(y) for x, y in zip(asked, block[:, i])) for i in alive]
+        score = np.array([float(x) for x in exact])
+        whole = np.array([min(max(x, LONGS[0]), LONGS[1]) for x in exact], np.int64)
+    else:
+        whole = score.astype(np.int64)
+    order = np.lexsort((ids[alive], -score, ~whole))[:k]
+    return alive[order], whole[order], score[order]
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int, scale: int = 256) -> DataFrame:
     """The ``k`` highest inner products of every query row with all other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` says which rows are queries. Result:
-    query_id, rank, vec_id, score. Ties go to the smaller vec_id, a missing one last. Rows that
+    query_id, rank, vec_id, score. Ties go to the smaller vec_id, a missing one last. A score beyond
+    64 bits is given as the nearest 64-bit number and ranked by its size as a double. Rows that
     repeat a vec_id are rows of their own: a query meets its copies, and repeated queries get
     repeated results.
 
@@ -105,19 +123,20 @@ def top_k(vectors: DataFrame, queries: Column, k: int, scale: int = 256) -> Data
                     for s in range(0, width + DIMENSIONS, DIMENSIONS)]
             ids = right["vec_id"].to_numpy()
             for i, (query_id, copies) in enumerate(zip(left["vec_id"], left["copies"])):
-                at, score = best_in_block(asking[:, i], columns, rest, ids, k + 1)
+                at, score, size = best_in_block(asking[:, i], columns, rest, ids, k + 1)
                 own = (ids[at] == query_id) & (columns[:, at] == asking[:, i:i + 1]).all(axis=0)
                 found.append(pd.DataFrame({
                     "query_id": query_id, "query": left["key"].iloc[i], "copies": copies,
-                    "vec_id": ids[at], "score": score.astype("int64"), "own": own}))
+                    "vec_id": ids[at], "score": score, "size": size, "own": own}))
         return pd.concat(found) if found else pd.DataFrame(
-            {c: [] for c in ("query_id", "query", "copies", "vec_id", "score", "own")})
+            {c: [] for c in ("query_id", "query", "copies", "vec_id", "score", "size", "own")})
 
     near = (asked.withColumn("key", F.xxhash64("v")).groupBy("q", "b")
             .cogroup(stock.groupBy("q", "b")).applyInPandas(
-                run, "query_id long, query long, copies long, vec_id long, score long, own boolean"))
+                run, "query_id long, query long, copies long, vec_id long, score long, size double, "
+                     "own boolean"))
     by = Window.partitionBy("query_id", "query")
-    order = [F.desc("score"), F.asc("vec_id")]
+    order = [F.desc("score"), F.desc("size"), F.asc("vec_id")]
     # One of the rows equal to the query is the query itself.
     self_at = F.min(F.when(F.col("own"), F.col("place"))).over(by)
     return (near.withColumn("place", F.row_number().over(by.orderBy(*order, F.desc("own"))))

@@ -144,6 +144,21 @@ def brute_top_k(rows: list[tuple], k: int) -> list[tuple]:
     return sorted(out, key=str)
 
 
+def test_top_k_of_large_vectors(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.search.BLOCK_VECTORS", 20)
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in np.float32(rng.normal(size=20) * (1e6 if i % 2 else 1))])
+            for i in range(100)]
+    rows += [(200 + i, [2e6] * 19 + [2e6 + i / 4]) for i in range(8)]  # equal as doubles
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    assert as_rows(top_k(df, F.col("vec_id") % 5 == 0, 5)) == brute_top_k(rows, 5)
+    huge = [(i, [float(x), 1.0]) for i, x in enumerate((3e38, 1e30, -1e30, 2e30, 0.0))]
+    df = spark.createDataFrame(huge, df.schema)
+    found = top_k(df, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [
+        (3, 2**63 - 1), (1, 2**63 - 1), (4, 1 << 16), (2, -2**63)]
+
+
 def test_top_k_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("tablewright.llm.search.BLOCK_VECTORS", 50)
     monkeypatch.setattr("tablewright.llm.search.BLOCK_QUERIES", 15)
