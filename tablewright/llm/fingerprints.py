@@ -15,11 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import NO_ID, Blocks, mix, window_hashes, word_hashes
+from tablewright.llm.common import NO_ID, Blocks, mix, stored, window_hashes, word_hashes
 from tablewright.sources.tables import read_table
 
 BITS = 256
 BLOCK_ROWS = 5_000
+# Near fingerprints differ in fewer bits than they have 32-bit words, so one word is equal.
+WORDS = BITS // 32
+RADIUS = WORDS - 1
+# Fingerprints with an equal word are compared in parts of this size, many parts in a task.
+PART_PRINTS = 2_000
+TASK_PRINTS = 20_000
 # One number per 64 bits of a fingerprint, mixed into the hash of a term.
 SALTS = np.array([[0x243F6A8885A308D3], [0x13198A2E03707344], [0xA4093822299F31D0],
                   [0x082EFA98EC4E6C89]], np.uint64)
@@ -142,6 +148,66 @@ def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             .where(F.col("distance") <= radius).select("a", "b", "distance").distinct())
 
 
+def near_pairs_in(tile: np.ndarray, side: np.ndarray, table: np.ndarray, words: np.ndarray,
+                  radius: int) -> np.ndarray:
+    """For every row, how many rows of its tile are near; rows are ordered by tile.
+
+    Rows of one side are not compared, but for side 0. A pair counts in the table of its first
+    equal word only.
+    """
+    near, at, step = np.zeros(len(tile), np.int64), np.arange(len(tile)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(tile)]
+        at = at[tile[at] == tile[at + step]]
+        a = at[(side[at] == 0) | (side[at] != side[at + step])]
+        differing = words[a] ^ words[a + step]
+        found = a[(np.bitwise_count(differing).sum(axis=1) <= radius)
+                  & ((differing == 0).argmax(axis=1) == table[a])]
+        near[found] += 1
+        near[found + step] += 1
+    return near
+
+
+def near_counts(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """How many other fingerprints are at most ``radius`` bits away: fingerprint, n_near.
+
+    ``radius`` is at most ``RADIUS``. Equal fingerprints are one entry; those without a near one
+    are not listed. One table per word leads to the candidates, as in ``near_fingerprints``, but
+    pairs are counted where they meet and never become rows.
+    """
+    words = F.array(*(F.substring("fingerprint", 8 * i + 1, 8) for i in range(WORDS)))
+    rows = stored(prints.where("fingerprint is not null").select("fingerprint").distinct(),
+                  "fingerprints").select("fingerprint", F.posexplode(words).alias("table", "lead"))
+    groups = stored(rows.groupBy("table", "lead").agg(F.count("*").alias("n")).where("n > 1")
+                    .withColumn("parts", F.ceil(F.col("n") / PART_PRINTS)), "groups")
+    tasks = (groups.agg(F.sum(F.expr("n * parts"))).first()[0] or 0) // TASK_PRINTS + 1
+    tiles = (rows.join(groups, ["table", "lead"])
+             .withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+             .select(F.unhex("fingerprint").alias("print"), "table",
+                     F.xxhash64("table", "lead", F.least("part", "other"),
+                                F.greatest("part", "other")).alias("tile"),
+                     F.expr("cast(signum(part - other) as int)").alias("side"))
+             .withColumn("task", F.pmod("tile", F.lit(tasks))))
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tile")
+        tile, side, table = (rows.column(c).to_numpy() for c in ("tile", "side", "table"))
+        bits = np.frombuffer(b"".join(rows.column("print").to_pylist()), np.uint32)
+        near = near_pairs_in(tile, side, table, bits.reshape(-1, WORDS), radius)
+        return pa.table({"print": rows.column("print"), "n": near}).filter(pa.array(near > 0))
+
+    return (tiles.groupBy("task").applyInArrow(run, "print binary, n long").groupBy("print")
+            .agg(F.sum("n").alias("n_near"))
+            .select(F.lower(F.hex("print")).alias("fingerprint"), "n_near"))
+
+
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited versions."""
-    return compare_edited(read_table(spark, tables_dir, "documents"))
+    """Fingerprints of all documents and of their edited versions.
+
+    ``n_near`` is the number of other fingerprints of documents within ``RADIUS`` bits.
+    """
+    found = stored(compare_edited(read_table(spark, tables_dir, "documents")), "edited")
+    return found.join(near_counts(found), "fingerprint", "left").select(
+        *found.columns, F.coalesce("n_near", F.lit(0)).alias("n_near"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -188,7 +189,7 @@ def test_edited_versions(spark, monkeypatch):
     assert fingerprints.compare_edited(docs.limit(0)).count() == 0
 
 
-def test_near_fingerprints_match_all_pairs(spark):
+def test_near_fingerprints_match_all_pairs(spark, monkeypatch):
     rng = random.Random(1)
     prints = {fingerprints.simhash(" ".join(rng.choices("abcdefghij", k=30))).tobytes()
               for _ in range(20)}
@@ -203,3 +204,15 @@ def test_near_fingerprints_match_all_pairs(spark):
                 if (d := (int(a, 16) ^ int(b, 16)).bit_count()) <= 5]
     df = spark.createDataFrame([(t,) for t in [*texts, texts[0], None]], "fingerprint string")
     assert as_rows(fingerprints.near_fingerprints(df, 5)) == sorted(expected, key=str)
+    counts = Counter(p for a, b, _ in expected for p in (a, b))
+    for size in (2000, 2):
+        monkeypatch.setattr(fingerprints, "PART_PRINTS", size)
+        assert dict(as_rows(fingerprints.near_counts(df, 5))) == counts
+
+
+def test_documents_know_their_near_fingerprints(spark, data_root):
+    rows = fingerprints.edited_fingerprints(spark, f"{data_root}/sf0.001").collect()
+    prints = {int(r.fingerprint, 16) for r in rows}
+    for r in rows:
+        own = int(r.fingerprint, 16)
+        assert r.n_near == sum(0 < (own ^ p).bit_count() <= fingerprints.RADIUS for p in prints)
