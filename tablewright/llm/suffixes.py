@@ -40,10 +40,8 @@ CORE = WINDOW - REACH + 1
 # Places take the lower bits where the smallest hash is sought, so equal hashes go to the first.
 PLACE_BITS = np.uint64(31)
 # Bytes of passages that one task sorts, and passages of one core that share a task.
-TASK_BYTES = 2 << 20
+TASK_BYTES = 3 << 19
 TASK_PASSAGES = 4_000
-# So many symbols of a suffix fit into the first number it is ordered by.
-FIRST_BYTES = 7
 
 
 def anchored_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,25 +88,29 @@ def ranges(texts: DataFrame) -> DataFrame:
         find, "doc long, core array<long>, passage array<long>, at array<int>, n array<int>")
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
+def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The suffixes of ``text`` in order of their first ``depth`` symbols at least.
 
-    Symbols are below 512. Ranks over a few symbols are doubled up until they cover ``depth``.
+    As many symbols as fit into one number are compared at once, then the ranks that gives, and so
+    on. Also returned are the last ranks before ``depth`` was reached and how many symbols they cover.
     """
-    n, size = len(text), FIRST_BYTES
+    n, bits = len(text), int(text.max()).bit_length()
+    key, size = np.zeros(n, np.int64), 63 // bits
     padded = np.append(text, np.zeros(size, text.dtype)).astype(np.int64)
-    key = np.zeros(n, np.int64)
     for i in range(size):
-        key = key << 9 | padded[i:n + i]
+        key = key << bits | padded[i:n + i]
+    rank, known, bits = np.zeros(n, np.int64), 0, n.bit_length()
     while True:
         order = np.argsort(key)
         if size >= depth:
-            return order
+            return order, rank, known
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
-        key = rank * (n + 1)
-        key[:n - size] += rank[size:]
-        size *= 2
+        key, known = rank.copy(), size
+        for at in range(size, size * (63 // bits), size):
+            key <<= bits
+            key[:max(n - at, 0)] |= rank[at:]
+        size *= 63 // bits
 
 
 def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
@@ -117,22 +119,25 @@ def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
     An interval holds the suffixes that start with one string. Extending the string by a symbol in
     front leads to another interval. When strings of length l + 1 are reached, the suffix after each
     new interval shares exactly l symbols with its predecessor, unless that is known already;
-    only intervals that settle such a length are extended further.
+    only intervals that settle such a length are extended further. The search starts from the
+    strings that the sort has told apart.
     """
     n = len(text)
-    order = suffix_order(text, length + 1)
-    last = text[order - 1].astype(np.int64)  # the Burrows-Wheeler transform
+    order, rank, known = suffix_order(text, length + 1)
+    last = text[order - 1]  # the Burrows-Wheeler transform
     by_symbol = np.argsort(last, kind="stable")
+    last = last.astype(np.int64)
     keys = last[by_symbol] * (n + 1) + by_symbol
     target = np.empty(n, np.int64)
     target[by_symbol] = np.arange(n)
     before = np.full(n, -1)  # the previous place of the same symbol
     same = np.diff(last[by_symbol]) == 0
     before[by_symbol[1:][same]] = by_symbol[:-1][same]
-    settled = np.zeros(n + 1, bool)
-    settled[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):
+    settled = np.ones(n + 1, bool)
+    settled[1:n] = np.diff(rank[order]) != 0
+    bounds = np.flatnonzero(settled)
+    low, high = bounds[:-1], bounds[1:]
+    for _ in range(known, length):
         sizes = high - low
         inside = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
         first = before[inside] < np.repeat(low, sizes)
@@ -152,37 +157,47 @@ def repeated_prefixes(text: np.ndarray, length: int) -> np.ndarray:
 def judge(table: pa.Table) -> pa.Table:
     """Which windows of the given passages are repeated among them.
 
-    Result: core, passage, starts (of repeated windows), and for passages dealt over several tasks
-    ``open``, the other starts, and ``hashes`` of these and of one window of each repeated kind.
+    Result: core, passage, runs (first and last start of repeated windows in a row). Passages dealt
+    over several tasks also get ``named``: the start and hash of each window that the task has not
+    named before.
     """
     texts = table.column("text").to_pylist()
     sizes = np.array([len(t) for t in texts])
     text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
     begins = np.cumsum(sizes + 1) - sizes - 1
     text[begins + sizes] = 0
-    again = repeated_prefixes(text, WINDOW)
-    out = {"starts": [], "open": [], "hashes": []}
-    named: set[int] = set()
-    for t, begin, size, copies, dealt in zip(texts, begins, sizes, table.column("copies").to_pylist(),
-                                             table.column("dealt").to_pylist()):
-        found = again[begin:begin + size - WINDOW + 1] | (copies > 1)
-        out["starts"].append(np.flatnonzero(found).astype(np.int32))
-        hashes, open_ = [], []
-        for i in range(len(found)) if dealt else ():
-            h = xxhash.xxh3_64_intdigest(t[i:i + WINDOW])
-            if h not in named:
-                named.add(h)
-                hashes.append(h)
-                open_.append(i)
-        out["open"].append(np.array(open_, np.int32))
-        out["hashes"].append(np.array(hashes, np.uint64).view(np.int64))
-    return pa.table({"core": table.column("core"), "passage": table.column("passage")} | {
-        name: pa.array(x, pa.list_(pa.int64() if name == "hashes" else pa.int32()))
-        for name, x in out.items()})
+    present = np.bincount(text) > 0
+    again = repeated_prefixes((np.cumsum(present) - 1).astype(np.int16)[text], WINDOW)
+    # Windows start where a whole one fits; all windows of a passage with copies are repeated.
+    change = np.zeros((2, len(text)), np.int64)
+    copies = table.column("copies").to_numpy() > 1
+    for row, chosen in zip(change, (np.ones(len(texts), bool), copies)):
+        row[begins[chosen]] = 1
+        row[(begins + sizes - WINDOW + 1)[chosen]] -= 1
+    fits, copied = np.cumsum(change, axis=1) > 0
+    edges = np.diff((fits & (again | copied)).astype(np.int8), prepend=0)
+    low, high = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+    owner = np.searchsorted(begins, low, side="right") - 1
+    runs = pa.StructArray.from_arrays([pa.array(x - begins[owner]) for x in (low, high)],
+                                      ["low", "high"])
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+    named, seen = [], set()
+    for t, dealt in zip(texts, table.column("dealt").to_pylist()):
+        fresh = []
+        for i in range(len(t) - WINDOW + 1) if dealt else ():
+            window = xxhash.xxh3_64_intdigest(t[i:i + WINDOW])
+            if window not in seen:
+                seen.add(window)
+                fresh.append({"low": i, "window": window - (1 << 63)})
+        named.append(fresh)
+    return pa.table({
+        "core": table.column("core"), "passage": table.column("passage"),
+        "runs": pa.ListArray.from_arrays(cuts, runs),
+        "named": pa.array(named, pa.list_(pa.struct([("low", pa.int64()), ("window", pa.int64())])))})
 
 
 def repeated_windows(passages: DataFrame) -> DataFrame:
-    """The starts of repeated windows in each passage: core, passage, starts.
+    """The starts of repeated windows in each passage: core, passage, low, high.
 
     ``passages`` has one row per different passage: core, passage, copies, text.
     """
@@ -195,13 +210,15 @@ def repeated_windows(passages: DataFrame) -> DataFrame:
     found = stored(
         passages.join(shares, "core").select("core", "passage", "copies", "text", task.alias("task"),
                                              (F.col("shares") > 1).alias("dealt"))
-        .groupBy("task").applyInArrow(judge, "core long, passage long, starts array<int>, "
-                                             "open array<int>, hashes array<long>"), "windows")
-    named = found.select("core", "passage", F.explode(F.arrays_zip("open", "hashes")).alias("w"))
-    twice = named.groupBy("w.hashes").count().where("count > 1").select("hashes")
-    more = (named.select("core", "passage", "w.*").join(twice, "hashes")
-            .groupBy("core", "passage").agg(F.collect_list("open").alias("starts")))
-    return found.select("core", "passage", "starts").union(more.select("core", "passage", "starts"))
+        .groupBy("task").applyInArrow(
+            judge, "core long, passage long, runs array<struct<low: long, high: long>>, "
+                   "named array<struct<low: long, window: long>>"), "windows")
+    named = found.select("core", "passage", F.explode("named").alias("w")).select(
+        "core", "passage", "w.*")
+    twice = named.groupBy("window").count().where("count > 1").select("window")
+    return found.select("core", "passage", F.explode("runs").alias("r")).select(
+        "core", "passage", "r.*").union(
+        named.join(twice, "window").select("core", "passage", "low", F.col("low").alias("high")))
 
 
 def row_key() -> Column:
@@ -214,7 +231,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = stored(ranges(texts), "ranges")
     cores = found.select(F.explode(F.arrays_zip("core", "passage")).alias("r")).groupBy("r.core").agg(
         F.count("*").alias("times"), F.min("r.passage").alias("a"), F.max("r.passage").alias("b"))
-    cores = cores.where("times > 1").select("core", F.expr("a = b").alias("whole"))
+    cores = stored(cores.where("times > 1").select("core", F.expr("a = b").alias("whole")), "cores")
     recurring = stored(
         found.select("doc", F.explode(F.arrays_zip("core", "passage", "at", "n")).alias("r"))
         .select("doc", "r.*").join(cores, "core"), "recurring")
@@ -240,26 +257,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     passages = stored(texts.join(held, "doc").select("text", "wanted").mapInArrow(
         read, "core long, passage long, copies long, text binary").dropDuplicates(["core", "passage"]),
         "passages")
-    starts = repeated_windows(passages)
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for starts in batch.column("starts"):
-                s = np.array(starts.as_py(), np.int64)
-                s.sort()
-                new = np.flatnonzero(np.diff(s, prepend=-2) > 1)
-                out.append([{"low": lo, "high": hi} for lo, hi in zip(
-                    s[new].tolist(), np.append(s[new[1:] - 1], s[-1:]).tolist())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("core"), batch.column("passage"), pa.array(out, pa.list_(pa.struct(
-                    [("low", pa.int64()), ("high", pa.int64())])))], names=["core", "passage", "runs"])
-
-    runs_of = starts.where(F.size("starts") > 0).mapInArrow(
-        runs, "core long, passage long, runs array<struct<low: long, high: long>>")
-    parts = mixed.join(runs_of, ["core", "passage"]).select(
-        "doc", "at", F.explode("runs").alias("r")).select(
-        "doc", (F.col("at") + F.col("r.low")).alias("low"), (F.col("at") + F.col("r.high")).alias("high"))
+    windows = repeated_windows(passages)
+    parts = mixed.join(windows, ["core", "passage"]).select(
+        "doc", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
     whole = recurring.where("whole").select(
         "doc", F.col("at").cast("long").alias("low"),
         (F.col("at") + F.col("n") - 1).cast("long").alias("high"))
