@@ -1,7 +1,7 @@
 """CSV field splitting as column expressions.
 
-A line splits at commas; a field enclosed in double quotes may hold commas, and a doubled
-quote inside it stands for one quote. Splitting runs in the JVM with Java regular
+A line splits at commas, or another delimiter; a field enclosed in double quotes may hold
+delimiters and line breaks, and a doubled quote inside it stands for one quote. Splitting runs in the JVM with Java regular
 expressions (possessive quantifiers, so long fields never backtrack), one line per row.
 """
 
@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-# Applied to the line with a comma put in front, so every field match starts at a comma and is
-# never empty (an empty match would make the scan skip the next character).
-_TOKEN = rf",({_FIELD})"
+
+def _patterns(delimiter: str) -> tuple[str, str]:
+    """Patterns of a whole line and of one field with the delimiter before it.
+
+    The second is applied to the line with a delimiter put in front, so that a match is never
+    empty (an empty match would make the scan skip the next character).
+    """
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"not a delimiter: {delimiter!r}")
+    d = delimiter if delimiter.isalnum() or delimiter.isspace() else "\\" + delimiter
+    field = rf'"(?:[^"]++|"")*+"|[^{d}"]*+'
+    return rf"^(?:{field})(?:{d}(?:{field}))*+$", rf"{d}({field})"
+
 
 BOM = "\ufeff"
 INT_TEXT = r"^ *[+-]?[0-9]+ *$"
@@ -34,19 +42,20 @@ def is_blank(stripped: Column) -> Column:
     return stripped == ""
 
 
-def splits(stripped: Column) -> Column:
+def splits(stripped: Column, delimiter: str = ",") -> Column:
     """True when the line is a well-formed sequence of fields."""
-    return stripped.rlike(_LINE)
+    return stripped.rlike(_patterns(delimiter)[0])
 
 
-def tokens(stripped: Column) -> Column:
+def tokens(stripped: Column, delimiter: str = ",") -> Column:
     """The raw fields of a line, quotes still on; NULL when the line does not split."""
-    return F.when(splits(stripped), loose_tokens(stripped))
+    return F.when(splits(stripped, delimiter), loose_tokens(stripped, delimiter))
 
 
-def loose_tokens(stripped: Column) -> Column:
+def loose_tokens(stripped: Column, delimiter: str = ",") -> Column:
     """The raw fields found in a line, without requiring the whole line to be well formed."""
-    return F.regexp_extract_all(F.concat(F.lit(","), stripped), F.lit(_TOKEN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), stripped),
+                                F.lit(_patterns(delimiter)[1]), 1)
 
 
 def is_quoted(token: Column) -> Column:
