@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--work", required=True, help="folder for the raw and clean stages")
     refresh.add_argument("--postgres-env", action="store_true",
                          help="publish to the PostgreSQL named by the environment")
+    refresh.add_argument("--only", choices=["extract", "transform", "load"],
+                         help="run this stage alone, on what the stages before it left")
     report = sub.add_parser("report", help="run one report and write it as Parquet")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--tables", required=True, help="folder of the input tables")
@@ -65,7 +67,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "full-refresh":
         target = jdbc.postgres_from_env() if args.postgres_env else etl.default_target(spark)
-        etl.full_refresh(spark, args.landing, args.work, target).show(truncate=False)
+        etl.full_refresh(spark, args.landing, args.work, target, only=args.only).show(
+            truncate=False)
     else:
         REPORTS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -13,7 +13,7 @@ from tablewright import schemas
 from tablewright.operators.cleaning import dedup_by_key, fill_nulls
 from tablewright.operators.profiling import null_check, preview, row_count
 from tablewright.session import new_work_dir
-from tablewright.sources.parquet import write_parquet_overwrite
+from tablewright.sources.parquet import read_stage, replace_stage
 from tablewright.sources.tables import read_table
 
 RECORD_COLUMNS = [c for c, _ in schemas.EXTRACT_COLUMNS + schemas.RECORD_LINEAGE_COLUMNS]
@@ -59,14 +59,14 @@ def preview_records(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFra
     return preview(_records(spark, tables_dir), n, order_by=RECORD_COLUMNS)
 
 
-def replace_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebuild_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw records as a stage, replace it with the cleaned records, read it back."""
     stage = new_work_dir(spark, "stage")
     raw = _records(spark, tables_dir)
-    write_parquet_overwrite(raw, stage)
+    replace_stage(raw, stage)
     clean = dedup_by_key(fill_nulls(raw, schemas.EMPLOYEE_FILLS), schemas.DEDUP_KEYS)
-    write_parquet_overwrite(clean, stage)
-    return spark.read.parquet(stage)
+    replace_stage(clean, stage)
+    return read_stage(spark, stage)
 
 
 SCAN_PARQUET_SQL = "SELECT * FROM employee_records"

@@ -18,7 +18,7 @@ from tablewright.operators.quantiles import exact_percentiles
 from tablewright.operators.sequences import ordered_scan
 from tablewright.operators.reference import bounded_broadcast, canonical_or, join_canonical
 from tablewright.session import new_work_dir
-from tablewright.sources.parquet import write_parquet_overwrite
+from tablewright.sources.parquet import read_stage, replace_stage
 from tablewright.sources.tables import read_table
 
 UNASSIGNED = schemas.UNASSIGNED_DEPARTMENT
@@ -90,14 +90,14 @@ def clean_with_canonical_departments(spark: SparkSession, tables_dir: str,
     mapped = join_canonical(records, _departments(spark, tables_dir))
     quarantine_path = quarantine_path or new_work_dir(spark, "department-quarantine")
     clean_path = clean_path or new_work_dir(spark, "canonical-clean-stage")
-    write_parquet_overwrite(mapped.where(F.col("canonical").isNull())
-                            .drop("canonical", "canonical_dept_id"), quarantine_path)
+    replace_stage(mapped.where(F.col("canonical").isNull()).drop("canonical", "canonical_dept_id"),
+                  quarantine_path)
     matched = (mapped.where(F.col("canonical").isNotNull())
                .withColumn("department", F.col("canonical"))
                .select(*records.columns))
     clean = dedup_by_key(fill_nulls(matched, schemas.EMPLOYEE_FILLS), schemas.DEDUP_KEYS)
-    write_parquet_overwrite(clean, clean_path)
-    return spark.read.parquet(clean_path)
+    replace_stage(clean, clean_path)
+    return read_stage(spark, clean_path)
 
 
 # ---------------------------------------------------------------------------------------------

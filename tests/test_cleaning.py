@@ -10,6 +10,7 @@ from tablewright.operators.cleaning import dedup_by_key, fill_nulls, latest_per_
 from tablewright.operators.profiling import (column_profile, duplicate_keys, null_check,
                                              null_profile, value_frequencies)
 from tablewright.plans.clean import plan_clean, run_clean_stage
+from tablewright.sources.parquet import read_stage
 
 SCHEMA = "employee_id int, department string, education string, previous_year_rating int"
 EDGE_ROWS = [
@@ -124,7 +125,7 @@ def test_clean_stage_write_and_recheck(spark, scratch):
     run = run_clean_stage(edge(spark), scratch)
     assert run.rows_written == 11
     assert run.null_profile["education_null"] == 3
-    assert spark.read.parquet(scratch).where(F.col("education").isNull()).count() == 0
+    assert read_stage(spark, scratch).where(F.col("education").isNull()).count() == 0
 
 
 def test_exact_percentiles_match_sorting(spark):
@@ -151,17 +152,17 @@ def test_exact_percentiles_match_sorting(spark):
 def test_clean_run_leaves_its_reports(spark, scratch):
     run = run_clean_stage(edge(spark), scratch)
     dupes = {r["employee_id"]: r["n_rows"]
-             for r in spark.read.parquet(f"{run.reports_path}/duplicate_ids").collect()}
+             for r in read_stage(spark, f"{run.reports_path}/duplicate_ids").collect()}
     assert dupes == {5: 2, 6: 2, 7: 2, 8: 2, None: 2}
-    profile = spark.read.parquet(f"{run.reports_path}/null_profile").first()
+    profile = read_stage(spark, f"{run.reports_path}/null_profile").first()
     assert tuple(profile) == (2, 2, 3, 2)
-    assert tuple(spark.read.parquet(f"{run.reports_path}/null_recheck").first()) == (0, 0)
+    assert tuple(read_stage(spark, f"{run.reports_path}/null_recheck").first()) == (0, 0)
 
 
 def test_clean_run_on_empty_input(spark, scratch):
     run = run_clean_stage(spark.createDataFrame([], SCHEMA), scratch)
     assert run.rows_written == 0
-    assert tuple(spark.read.parquet(f"{run.reports_path}/null_profile").first()) == \
+    assert tuple(read_stage(spark, f"{run.reports_path}/null_profile").first()) == \
         (None, None, None, None)
 
 
