@@ -5,10 +5,10 @@ into the blocks of a sketch by hash, and every shingle flips its own bits there.
 symmetric difference is at most d differ in at most d blocks, so with more than d blocks at least
 one is equal. Sizes of linked sets are close, which bounds d for every band of sizes.
 
-Documents that share a block are candidates. Within each group of candidates, sketches of one bit
+Documents that share a block are candidates. Among the documents of each block, sketches of one bit
 per shingle are compared: their Hamming distance bounds the difference of the sets from below, so
-it only rules out pairs that are not linked. Texts are read again for the groups that remain, and
-the sets decide.
+it only rules out pairs that are not linked. Groups are formed from the pairs that remain. Their
+texts are read again, and the sets decide.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from tablewright.sources.tables import read_table
 BAND_WIDTH = 1.37
 # Up to this many differences, keys are pairs of equal blocks instead of single ones.
 PAIRED = 6
+# Shared keys are sent to the tasks that list keys, up to this many.
+MOST_KEYS = 1_000_000
 # What one task checks at once.
 TILE_DOCUMENTS = 2_000
 TILE_SHINGLES = 1_000_000
@@ -162,11 +164,10 @@ def text_key() -> Column:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, node, sketch, keys, peers.
+    """One row per document: doc_id, text_key, n_shingles, node, sketch, keys.
 
     ``node`` is a 64-bit fingerprint of the set. In a thousand texts, only the first of equal
-    sets lists ``keys``, and of sets with a common key only the first lists that key; the others
-    name that set among their ``peers``. A key is thus sent once per thousand texts at most.
+    sets lists ``keys``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -175,32 +176,33 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 words = (text or b"").lower().split()
                 shingles = shingle_set(word_hashes(words), width)
                 node = int(mix(shingles, SUM_SEED).sum().astype(np.int64))
-                lists.append(np.zeros(0, np.uint64) if node in seen or not len(shingles)
-                             else np.unique(block_keys(shingles, percent)))
+                lists.append(np.zeros(0, np.int64) if node in seen or not len(shingles)
+                             else np.unique(block_keys(shingles, percent)).view(np.int64))
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
                 sketches.append(np.packbits(parity_bits(shingles, percent)).tobytes())
-            owner = np.repeat(np.array(nodes, np.int64), [len(x) for x in lists])
-            keys = np.concatenate([*lists, np.zeros(0, np.uint64)])
-            _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-            leads = first[group] == np.arange(len(keys))
-            other, cuts = owner[first[group]], np.cumsum([len(x) for x in lists])[:-1]
-            fresh, peers = [], []
-            for k, lead, peer in zip(*(np.split(x, cuts) for x in
-                                       (keys.view(np.int64), leads, other))):
-                fresh.append(k[lead])
-                peers.append(np.unique(peer[~lead]))
-            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                 pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(fresh, longs), pa.array(peers, longs)],
-                names=["doc_id", "text_key", "n_shingles", "node", "sketch", "keys",
-                       "peers"])
+                 pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.array(lists, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "node", "sketch", "keys"])
 
     return docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(
         run, "doc_id long, text_key long, n_shingles long, node long, sketch binary, "
-             "keys array<long>, peers array<long>")
+             "keys array<long>")
+
+
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The keys that several sets have: node, root (the key). Of keys with the same sets, one."""
+    listed = sets.select("node", F.explode("keys").alias("root"))
+    number = F.xxhash64("node")
+    groups = listed.groupBy("root").agg(
+        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
+        F.sum(F.shiftright(number, 32)).alias("a"), F.sum(number.bitwiseAND((1 << 32) - 1)).alias("b"))
+    chosen = stored(groups.where("low <> high").groupBy("n", "low", "high", "a", "b").agg(
+        F.min("root").alias("root")).select("root"), "keys")
+    return listed.join(bounded_broadcast(chosen, MOST_KEYS), "root").select("node", "root").distinct()
 
 
 def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -259,10 +261,13 @@ def within_groups(members: DataFrame, payload: DataFrame, judge: Callable, tile_
     Small groups share a task. A group too large for one is dealt into tiles, and every two tiles
     meet in a task. ``judge(nodes, sizes, data)`` gives each node the smallest it is linked to.
     """
-    tiles = members.groupBy("root").agg(F.greatest(
+    members = stored(members, "members")
+    large = stored(members.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / tile_documents), F.ceil(F.sum("size") / tile_shingles)).alias("tiles"))
-    members = stored(members.join(tiles, "root"), "members")
-    total, n, most = members.agg(F.sum("size"), F.count("*"), F.max("tiles")).first()
+        .where("tiles > 1"), "large")
+    members = members.join(bounded_broadcast(large), "root", "left").withColumn(
+        "tiles", F.coalesce("tiles", F.lit(1)))
+    total, n = members.agg(F.sum("size"), F.count("*")).first()
     shared = max(-(-(total or 0) // tile_shingles), -(-n // tile_documents), 1)
     cell = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(
         F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other")))
@@ -285,8 +290,8 @@ def within_groups(members: DataFrame, payload: DataFrame, judge: Callable, tile_
         node, link = np.concatenate(found, axis=1)
         return pa.table({"node": node[node != link], "root": link[node != link]})
 
-    links = stored(cells.groupBy("cell").applyInArrow(check, "node long, root long"), "links")
-    return stored(connected(links), "links") if (most or 0) > 1 else links
+    links = cells.groupBy("cell").applyInArrow(check, "node long, root long")
+    return stored(connected(links), "links")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -300,11 +305,6 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Sets are told apart by 64-bit fingerprints.
     """
     sets = stored(shingle_sets(docs, width, percent), "shingles")
-    keyed = sets.select("node", F.explode("keys").alias("key")).withColumn(
-        "first", F.expr("min(node) over (partition by key)"))
-    maybe = (keyed.where("node <> first").select("node", "first")
-             .union(sets.select("node", F.explode("peers"))))
-
     def members(links: DataFrame) -> DataFrame:
         everyone = links.union(links.select("root", "root").distinct())
         return everyone.join(holders, "node").select("node", "root", "size")
@@ -312,7 +312,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     holders = sets.groupBy("node").agg(
         F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")).alias("doc"),
         F.max("n_shingles").alias("size"), F.any_value("sketch").alias("data"))
-    groups = members(stored(connected(maybe), "groups"))
+    groups = shared_keys(sets).join(holders.select("node", "size"), "node")
 
     def by_sketch(nodes: np.ndarray, sizes: np.ndarray, data: list[bytes]) -> np.ndarray:
         return maybe_linked(nodes, sizes, [np.unpackbits(np.frombuffer(x, np.uint8))

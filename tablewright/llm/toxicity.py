@@ -8,7 +8,7 @@ words leave a text's score alone however long it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,10 +52,10 @@ class GradeModel:
     weights: dict[int, float]
     thresholds: list[float]
 
-    def score(self, texts: list[bytes | None]) -> np.ndarray:
+    def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
         known: dict[bytes, tuple[int, ...]] = {}
-        out = np.zeros(len(texts))
-        for i, text in enumerate(texts):
+        out = []
+        for text in texts:
             if len(known) > MOST_WORDS:
                 known.clear()
             found: set[int] = set()
@@ -66,8 +66,8 @@ class GradeModel:
                                                if f in self.weights)
                 if hits:
                     found.update(hits)
-            out[i] = sum(self.weights[f] for f in sorted(found))
-        return out
+            out.append(sum(self.weights[f] for f in sorted(found)))
+        return np.array(out, float)
 
     def at_least(self, score: np.ndarray) -> np.ndarray:
         """Chance of grade 1 or more, 2 or more, and so on: one column each."""
@@ -195,7 +195,7 @@ def toxic_column(model: GradeModel, text: str = "text"):
     """A column with the severity of ``text``: severity (the expected grade), grade, toxic."""
     @F.pandas_udf("severity double, grade int, toxic boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        chance = model.at_least(model.score([None if t is None else t.encode() for t in texts]))
+        chance = model.at_least(model.score(None if t is None else t.encode() for t in texts))
         return pd.DataFrame({"severity": chance.sum(axis=1),
                              "grade": (chance >= 0.5).sum(axis=1).astype("int32"),
                              "toxic": chance[:, 0] >= 0.5})
