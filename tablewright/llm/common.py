@@ -15,20 +15,26 @@ from tablewright.session import new_work_dir
 
 # Stands for a missing doc_id where rows are ordered by it.
 NO_ID = -(1 << 63)
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 K1 = np.uint64(0x9E3779B97F4A7C15)
 K2 = np.uint64(0xD6E8FEB86659FD93)
 SHIFT = np.uint64(32)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     The written table is computed once, however often it is read, and survives the loss of
-    executors.
+    executors. With ``batch_rows``, Python gets so many rows at a time meanwhile, which keeps the
+    buffers of tasks small where rows hold long texts.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    path, usual = new_work_dir(spark, purpose), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(batch_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
     out = spark.read.schema(df.schema).parquet(path)
     out.stored_in = path
     return out

@@ -34,6 +34,8 @@ BAND_WIDTH = 1.37
 PAIRED = 6
 # Shared keys are sent to the tasks that list keys, up to this many.
 MOST_KEYS = 1_000_000
+# Texts that a task reads at once.
+BATCH_TEXTS = 1_000
 # What one task checks at once.
 TILE_DOCUMENTS = 2_000
 TILE_SHINGLES = 1_000_000
@@ -196,13 +198,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def shared_keys(sets: DataFrame) -> DataFrame:
     """The keys that several sets have: node, root (the key). Of keys with the same sets, one."""
     listed = sets.select("node", F.explode("keys").alias("root"))
+    several = stored(listed.groupBy("root").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .where("low <> high").select("root"), "keys")
+    members = stored(listed.join(bounded_broadcast(several, MOST_KEYS), "root")
+                     .select("node", "root").distinct(), "keys")
     number = F.xxhash64("node")
-    groups = listed.groupBy("root").agg(
-        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
-        F.sum(F.shiftright(number, 32)).alias("a"), F.sum(number.bitwiseAND((1 << 32) - 1)).alias("b"))
-    chosen = stored(groups.where("low <> high").groupBy("n", "low", "high", "a", "b").agg(
-        F.min("root").alias("root")).select("root"), "keys")
-    return listed.join(bounded_broadcast(chosen, MOST_KEYS), "root").select("node", "root").distinct()
+    chosen = (members.groupBy("root").agg(
+        F.count("*").alias("n"), F.sum(F.shiftright(number, 32)).alias("a"),
+        F.sum(number.bitwiseAND((1 << 32) - 1)).alias("b"))
+        .groupBy("n", "a", "b").agg(F.min("root").alias("root")).select("root"))
+    return members.join(bounded_broadcast(stored(chosen, "keys"), MOST_KEYS), "root")
 
 
 def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -304,7 +309,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     Sets are told apart by 64-bit fingerprints.
     """
-    sets = stored(shingle_sets(docs, width, percent), "shingles")
+    sets = stored(shingle_sets(docs, width, percent), "shingles", BATCH_TEXTS)
     def members(links: DataFrame) -> DataFrame:
         everyone = links.union(links.select("root", "root").distinct())
         return everyone.join(holders, "node").select("node", "root", "size")
