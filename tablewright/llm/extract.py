@@ -2,11 +2,13 @@
 
 Every element gets a density: characters per tag, lowered for link text. The element whose
 children's densities add up to the most holds the article; the subtree is widened towards the
-body while the parent stays denser than the body as a whole. When the page marks its article
-(``article`` or ``main``), the search stays inside the densest such element and takes all of it.
+body while the parent stays denser than the body as a whole. An ``article`` or ``main`` around it is
+taken whole. What stands beside it belongs to the article too if it is a heading that the article
+lacks, an ``article`` next to an ``article``, or plain text of a similar length.
 
 Forms and elements named like menus, adverts and notices are left out, but only once the whole page
-is known: layouts also use such names, and forms, for what surrounds the article.
+is known: layouts also use such names, and forms, for what surrounds the article. Missing and empty
+pages have an empty text; repeated pages are read like any other, and no pages give no rows.
 """
 
 from __future__ import annotations
@@ -44,9 +46,12 @@ NOISE = re.compile(
     r"toolbar|widget)(?:[-_](?:box|list|area|section|bar|wrap|wrapper|block|container|\d+))*"
     r"(?=$|\s)", re.I)
 # Names of texts that can be longer than the article without being it.
-LONG_NOISE = re.compile("comment|disqus|replies|cookie|consent")
+LONG_NOISE = re.compile(r"comment|disqus|replies|cookie|consent|advert|sponsor"
+                        r"|(?:^|[-_])(?:ads?|promo)(?:$|[-_])")
 # Elements of one name that together hold a larger share of the page's text are no noise.
 NOISE_SHARE, LONG_NOISE_SHARE = 1 / 3, 0.9
+# Text beside the densest subtree belongs to the article from this share of its length.
+BESIDE_SHARE = 1 / 4
 
 
 class Tree(HTMLParser):
@@ -57,6 +62,8 @@ class Tree(HTMLParser):
         self.tag, self.parent, self.skip = ["html"], [-1], [False]
         self.chars, self.links, self.tags, self.link_tags = [0], [0], [1], [0]
         self.open, self.inline = [0], []
+        self.opened = Counter(["html"])  # open elements by tag
+        self.seen = set()
         self.block = 0
         self.text: list[tuple[int, int, str]] = []
         # What makes an element look like noise: its names without their numbers, or "form".
@@ -73,23 +80,25 @@ class Tree(HTMLParser):
             self.link_tags[here] += tag == "a"
             return
         self.block += 1
-        if tag in VOID or tag in ("html", "body") and tag in self.tag[1:]:
+        if tag in VOID or tag in ("html", "body") and tag in self.seen:
             return
+        self.seen.add(tag)
         self.inline.clear()
         if self.tag[self.open[-1]] == "p":
-            self.open.pop()
-        if ends := ENDS.get(tag):
+            self.close_from(-1)
+        ends = ENDS.get(tag, ())
+        if any(self.opened[name] for name in ends):
             for depth in range(len(self.open) - 1, 0, -1):
                 name = self.tag[self.open[depth]]
                 if name in ends:
-                    del self.open[depth:]
+                    self.close_from(depth)
                     break
                 if name in CONTAINERS:
                     break
         if self.tag[self.open[-1]] == "head" and tag not in SKIPPED:
-            self.open.pop()  # the body starts although the head was never closed
+            self.close_from(-1)  # the body starts although the head was never closed
         up = self.open[-1]
-        landmark = self.within(LANDMARKS)
+        landmark = any(self.opened[name] for name in LANDMARKS)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         noise = (NOISE.findall(names.lower()) if names and tag not in ("html", "body", "main")
                  else [])
@@ -99,6 +108,7 @@ class Tree(HTMLParser):
             self.noise[len(self.tag)] = ({name.strip().rstrip("-_0123456789") for name in noise}
                                          | ({"form"} if tag == "form" else set()))
         self.open.append(len(self.tag))
+        self.opened[tag] += 1
         self.tag.append(tag)
         self.parent.append(up)
         self.skip.append(skip)
@@ -106,8 +116,10 @@ class Tree(HTMLParser):
                               (self.link_tags, 0)):
             counts.append(first)
 
-    def within(self, names) -> bool:
-        return any(self.tag[i] in names for i in self.open)
+    def close_from(self, depth: int) -> None:
+        for i in self.open[depth:]:
+            self.opened[self.tag[i]] -= 1
+        del self.open[depth:]
 
     def handle_endtag(self, tag):
         if tag in INLINE:
@@ -115,9 +127,11 @@ class Tree(HTMLParser):
                 self.inline.pop()
             return
         self.block += 1
+        if not self.opened[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tag[self.open[depth]] == tag:
-                del self.open[depth:]
+                self.close_from(depth)
                 self.inline.clear()
                 return
 
@@ -169,10 +183,12 @@ def skip_noise(tree: Tree) -> None:
             free = sum(size for size, depth in zip(own, around) if not depth)
             marks = [i for i in marks if not around[i] or i not in noise and plain[i] > free]
         least = min((around[i] for i in marks), default=0)
+        cleared = {0, -1}
         for i in marks:
             if around[i] == least:
-                while i > 0:
+                while i not in cleared:
                     noise.discard(i)
+                    cleared.add(i)
                     i = parent[i]
     for i in range(1, n):
         tree.skip[i] = tree.skip[i] or i in noise or tree.skip[parent[i]]
@@ -198,26 +214,33 @@ def densities(tree: Tree) -> list[float]:
     return out
 
 
-def article_root(tree: Tree) -> int:
-    """The element that holds the article."""
-    density = densities(tree)
-    sums = [0.0] * len(density)
-    for i in range(1, len(density)):
-        sums[tree.parent[i]] += density[i]
-    inside = [tree.tag[0] in LANDMARKS] * len(density)
-    for i in range(1, len(density)):
-        inside[i] = inside[tree.parent[i]] or tree.tag[i] in LANDMARKS and not tree.skip[i]
-    marked = any(inside[i] and density[i] > 0 for i in range(len(density)))
-    best = max((i for i in range(len(density)) if not marked or inside[i]),
-               key=lambda i: (max(sums[i], density[i] if not sums[i] else 0.0), -i))
-    if marked:
-        while tree.parent[best] >= 0 and inside[tree.parent[best]]:
-            best = tree.parent[best]
-        return best
+def article_parts(tree: Tree) -> set[int]:
+    """The elements that hold the article: the densest subtree, and what belongs to it beside it."""
+    density, parent, n = densities(tree), tree.parent, len(tree.tag)
+    sums, heading = [0.0] * n, [tag == "h1" for tag in tree.tag]
+    for i in range(n - 1, 0, -1):
+        if not tree.skip[i]:
+            sums[parent[i]] += density[i]
+            heading[parent[i]] = heading[parent[i]] or heading[i]
+    best = max(range(n), key=lambda i: (sums[i] or density[i], -i))
     body = next((i for i, tag in enumerate(tree.tag) if tag == "body"), 0)
-    while tree.parent[best] > body and density[tree.parent[best]] >= density[body]:
-        best = tree.parent[best]
-    return best
+    while parent[best] > body and density[parent[best]] >= density[body]:
+        best = parent[best]
+    path = [best]
+    while parent[path[-1]] >= 0:
+        path.append(parent[path[-1]])
+    whole = max((k for k, i in enumerate(path) if tree.tag[i] in LANDMARKS), default=0)
+    best, path = path[whole], path[whole:]
+    plain = [c - links for c, links in zip(tree.chars, tree.links)]
+    parts, below = {best}, dict(zip(path[1:], path))
+    for i in range(1, n):
+        on_path = below.get(parent[i])
+        if on_path is None or i == on_path or not density[i] or 2 * plain[i] < tree.chars[i]:
+            continue
+        if (heading[i] and not heading[best] or tree.tag[i] == tree.tag[on_path] == "article"
+                or plain[i] >= BESIDE_SHARE * plain[best]):
+            parts.add(i)
+    return parts
 
 
 def main_text(html: str | None) -> str:
@@ -234,10 +257,10 @@ def main_text(html: str | None) -> str:
         tree.rawdata = ""  # a comment or tag that the end of the page cuts off
     tree.close()
     skip_noise(tree)
-    root = article_root(tree)
-    kept = [i == root and not tree.skip[i] for i in range(len(tree.tag))]
-    for i in range(root + 1, len(kept)):
-        kept[i] = kept[tree.parent[i]] and not tree.skip[i]
+    parts = article_parts(tree)
+    kept = [False] * len(tree.tag)
+    for i, up in enumerate(tree.parent):
+        kept[i] = not tree.skip[i] and (i in parts or up >= 0 and kept[up])
     blocks: dict[int, list[str]] = {}
     for node, block, text in tree.text:
         if kept[node]:

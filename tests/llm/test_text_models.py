@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import html
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -162,14 +164,45 @@ def test_long_comments_and_teasers_stay_out():
         assert extract.main_text(html.replace("main>", "div>")) == "\n".join(PARAGRAPHS[:4])
 
 
+def test_article_is_found_by_density_not_by_its_tag():
+    long = "<p>" + "</p><p>".join(PARAGRAPHS) + "</p>"
+    teaser = "<article><p>Read this too, it is short.</p></article>"
+    assert extract.main_text(f"<div>{long}</div>{teaser}") == "\n".join(PARAGRAPHS)
+    assert extract.main_text(f"{teaser}<div><div>{long}</div></div>") == "\n".join(PARAGRAPHS)
+
+
+def test_articles_side_by_side_stay_together():
+    for sizes in ((12, 12), (12, 2), (2, 12), (5, 1, 12)):
+        parts = [PARAGRAPHS[:n] for n in sizes]
+        html = "".join(f"<article><p>{'</p><p>'.join(p)}</p></article>" for p in parts)
+        menu = '<div><a href="/a">Start with this</a> <a href="/b">More of the same</a></div>'
+        assert extract.main_text(f"<body>{menu}{html}</body>") == "\n".join(sum(parts, []))
+    apart = f"<div><h1>Title</h1></div><div><p>{'</p><p>'.join(PARAGRAPHS)}</p></div>"
+    assert extract.main_text(apart) == "\n".join(["Title", *PARAGRAPHS])
+
+
+def test_sample_pages_without_their_article_tag(spark, data_root):
+    """Taken apart by patterns, which only fit the plain mark-up of these pages."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").where("html is not null")
+    for (page,) in pages.select("html").collect():
+        inner = re.search("(?s)<article>(.*?)</article>", page)[1]
+        inner = re.sub(r"(?s)<(script|style|form|aside).*?</\1>|<!--.*?-->|</?(b|i|a|em)\b[^>]*>", "",
+                       inner)
+        blocks = (" ".join(html.unescape(b).split()) for b in re.split("<[^>]+>", inner))
+        expected = "\n".join(b for b in blocks if b)
+        assert extract.main_text(page) == expected
+        assert extract.main_text(page.replace("article>", "div>")) == expected
+
+
 def test_odd_pages(spark):
     assert extract.main_text("just text &lt;b&gt;") == "just text <b>"
     assert extract.main_text("<p>unclosed <!-- comment") == "unclosed"
-    deep = "<div>" * 3000 + "deep" + "</div>" * 3000
+    deep = "<div>" * 50_000 + "deep" + "</div>" * 50_000
     df = spark.createDataFrame([(1, None), (1, ""), (None, "<nav>x</nav>"), (2, deep)],
                                "page_id long, html string")
     out = extract.extract_text(df, keep=("page_id",)).collect()
     assert sorted(r.n_chars for r in out) == [0, 0, 0, 4]
+    assert extract.extract_text(df.limit(0), keep=("page_id",)).collect() == []
 
 
 def test_edited_versions(spark, monkeypatch):
