@@ -15,6 +15,7 @@ from tablewright.session import new_work_dir
 
 # Stands for a missing doc_id where rows are ordered by it.
 NO_ID = -(1 << 63)
+HASHES = 1 << 48
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 K1 = np.uint64(0x9E3779B97F4A7C15)
 K2 = np.uint64(0xD6E8FEB86659FD93)
@@ -77,6 +78,24 @@ class Blocks:
         return block(key)
 
 
+def labelled_sample(rows: DataFrame, label: str, most: int, by: list[str]) -> DataFrame:
+    """At most about ``most`` of the labelled rows, chosen by a hash of the columns ``by``.
+
+    Reruns choose the same rows. Each label is sampled by itself: the rarer ones keep all their
+    rows as long as these fit into an equal share of ``most``. ``label`` has few distinct values.
+    """
+    sizes = sorted((n, value) for value, n in rows.groupBy(label).count().collect())
+    if sum(n for n, _ in sizes) <= most:
+        return rows
+    left, limits = most, []
+    for i, (n, value) in enumerate(sizes):
+        taken = min(n, left // (len(sizes) - i))
+        left -= taken
+        limits += [F.lit(value), F.lit(HASHES * taken // n)]
+    return rows.where(F.pmod(F.xxhash64(*by, F.lit(7)), F.lit(HASHES))
+                      < F.create_map(*limits)[F.col(label)])
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     """The texts of a batch as UTF-8 bytes."""
     return batch.column(column).cast(pa.binary()).to_pylist()

@@ -8,6 +8,7 @@ words leave a text's score alone however long it is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import slices, utf8
+from tablewright.llm.common import labelled_sample, slices, utf8
 from tablewright.operators.reference import bounded_broadcast
 from tablewright.sources.tables import read_table
 
 # Documents the model is fitted on at most, chosen by a hash of doc_id.
-MOST_LABELLED = 8_000
+MOST_LABELLED = 12_000
 FEATURES = 1 << 18
-SCREENED = 4_000
+# Features the fit starts from, and takes in at a time until it has all that get a weight.
+FIRST_FEATURES, MORE_FEATURES = 300, 500
 # Words whose features a task remembers.
 MOST_WORDS = 100_000
 BEGINNINGS = (3, 4, 5, 6)
@@ -104,10 +106,12 @@ def grade_flags(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-4,
                steps: int = 300) -> GradeModel:
-    """Fit weights and thresholds by accelerated proximal gradient steps.
+    """Fit weights and thresholds on all features that at least three texts have.
 
-    Before that, the ``SCREENED`` features whose presence differs most between grade 0 and the
-    others are chosen. Without a grade above 0 every text gets grade 0.
+    Most weights end at 0, so the fit works on few features at a time: first on those whose
+    presence differs most between grade 0 and the others, then also on every feature that the
+    penalty would not hold at 0, until there is none left. Without a grade above 0 every text
+    gets grade 0.
     """
     top = int(grades.max(initial=0))
     if not top or not len(grades):
@@ -118,8 +122,33 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     share = with_all / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n))
     signal = np.abs(with_bad / bad.sum() - share) / spread * (with_all >= 3)
-    chosen = np.flatnonzero(signal > 0)
-    chosen = chosen[np.argsort(-signal[chosen], kind="stable")[:SCREENED]]
+    chosen = np.argsort(-signal, kind="stable")[:FIRST_FEATURES]
+    chosen = chosen[signal[chosen] > 0]
+    shares = np.array([(grades <= k).mean() for k in range(top)])
+    edges = np.log(np.clip(shares, 1e-4, 1 - 1e-4) / np.clip(1 - shares, 1e-4, 1))
+    weights = np.zeros(FEATURES)
+    while True:
+        weights[chosen], edges, error = fit_chosen(features, grades, chosen, weights[chosen],
+                                                   edges, penalty, steps)
+        slope = np.zeros(FEATURES)
+        for found, e in zip(features, error):
+            slope[found] += e
+        missing = (np.abs(slope) > 1.1 * penalty * n) & (with_all >= 3)
+        missing[chosen], steps = False, 75  # the next fit starts from this one
+        if not missing.any():
+            break
+        steepest = np.argsort(-np.abs(slope) / np.sqrt(with_all + 1) * missing, kind="stable")
+        chosen = np.append(chosen, steepest[:min(MORE_FEATURES, missing.sum())])
+    return GradeModel({int(f): float(weights[f]) for f in np.flatnonzero(weights)}, edges.tolist())
+
+
+def fit_chosen(features: list[np.ndarray], grades: np.ndarray, chosen: np.ndarray, w: np.ndarray,
+               edges: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, ...]:
+    """Accelerated proximal gradient steps on the chosen features, from ``w`` and ``edges`` on.
+
+    Returns the weights, the thresholds, and the loss's slope by each text's score.
+    """
+    n, top, edges = len(grades), len(edges), edges.copy()
     number = np.full(FEATURES, -1)
     number[chosen] = np.arange(len(chosen))
     own = [x[x >= 0] for x in (number[f] for f in features)]
@@ -131,31 +160,37 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, penalty: float =
     def back(r):
         return np.bincount(cols, weights=r[rows], minlength=len(chosen))
 
-    v = np.ones(len(chosen))
+    def sides(score):
+        return (logistic(np.append(edges, 40.0)[grades] - score),
+                logistic(np.append(-40.0, edges)[grades] - score))
+
+    def moved(high, low, rate):
+        """Better thresholds; the next is never below the one before."""
+        chance = np.maximum(high - low, 1e-9)
+        slopes = [(np.where(grades == k + 1, low * (1 - low) / chance, 0)
+                   - np.where(grades == k, high * (1 - high) / chance, 0)).mean()
+                  for k in range(top)]
+        return np.maximum.accumulate(edges - rate * np.array(slopes) + np.arange(top) * 1e-6)
+
+    v, size = np.ones(len(chosen)), 1.0
     for _ in range(15):  # the largest curvature, by power iteration
         v = back(times(v))
         size = np.linalg.norm(v) or 1.0
         v /= size
     rate = 1 / (0.3 * size / n + 1e-9)
-    shares = np.array([(grades <= k).mean() for k in range(top)])
-    edges = np.log(np.clip(shares, 1e-4, 1 - 1e-4) / np.clip(1 - shares, 1e-4, 1))
-    w = ahead = np.zeros(len(chosen))
-    t = 1.0
+    ahead, t = w, 1.0
     for _ in range(steps):
-        score = times(ahead)
-        high = logistic(np.append(edges, 40.0)[grades] - score)
-        low = logistic(np.append(-40.0, edges)[grades] - score)
-        chance = np.maximum(high - low, 1e-9)
+        high, low = sides(times(ahead))
         step = ahead - rate * back(1 - high - low) / n
         new = np.sign(step) * np.maximum(np.abs(step) - rate * penalty, 0)
-        for k in range(top):  # thresholds: the next is never below the one before
-            slope = (np.where(grades == k + 1, low * (1 - low) / chance, 0)
-                     - np.where(grades == k, high * (1 - high) / chance, 0)).mean()
-            edges[k] -= 2.0 * slope
-        edges = np.maximum.accumulate(edges + np.arange(top) * 1e-6)
+        edges = moved(high, low, 2.0)
         t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead, w, t = new + (t - 1) / t_next * (new - w), new, t_next
-    return GradeModel({int(chosen[i]): float(w[i]) for i in np.flatnonzero(w)}, edges.tolist())
+    score = times(w)
+    for _ in range(100):
+        edges = moved(*sides(score), 8.0)
+    high, low = sides(score)
+    return w, edges, 1 - high - low
 
 
 def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
@@ -163,15 +198,15 @@ def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
     """Fit a model on ``labels`` (doc_id and grades from 0 up) and the texts of ``docs``.
 
     Labels that only say yes or no (0 or 1) are graded by ``grade_flags``. At most
-    about ``most`` graded documents are used, chosen by a hash of doc_id. Their features are
-    computed where the texts are; only feature numbers reach the driver.
+    about ``most`` graded documents are used, chosen by a hash of doc_id, the rarer grades first;
+    the thresholds are then moved to where all labels would have put them. The features are
+    computed where the texts are; only feature numbers reach the driver. Rows without a doc_id or
+    a grade are left out, repeated ones count each time, and without any every text is harmless.
     """
     grades = labels.select("doc_id", F.col(label).cast("int").alias("grade")).where(
         "doc_id is not null and grade is not null")
-    n = grades.count()
-    if n > most:
-        grades = grades.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (most << 20) // n)
-    rows = docs.select("doc_id", "text").join(bounded_broadcast(grades), "doc_id")
+    used = labelled_sample(grades, "grade", most, ["doc_id"])
+    rows = docs.select("doc_id", "text").join(bounded_broadcast(used), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -187,8 +222,16 @@ def train_grades(docs: DataFrame, labels: DataFrame, label: str = "grade",
     table = table.sort_values(["doc_id", "grade"], kind="stable")
     features = [np.frombuffer(f, np.int32) for f in table["features"]]
     values = table["grade"].to_numpy(np.int64)
-    return fit_grades(features, values if values.max(initial=0) > 1
-                      else grade_flags(features, values))
+    model = fit_grades(features, values if values.max(initial=0) > 1
+                       else grade_flags(features, values))
+    shift = harmless_odds(grades) - harmless_odds(used)
+    return GradeModel(model.weights, [edge + shift for edge in model.thresholds])
+
+
+def harmless_odds(grades: DataFrame) -> float:
+    """The logarithm of how many rows of grade 0 there are for each other row."""
+    zero, more = grades.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
+    return math.log((zero + 0.5) / (more + 0.5))
 
 
 def toxic_column(model: GradeModel, text: str = "text"):

@@ -11,13 +11,17 @@ from collections.abc import Mapping
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.common import labelled_sample
+from tablewright.llm.labelled_urls import ALLOWED, BLOCKED, RULES
+from tablewright.session import new_work_dir
+from tablewright.sources.tables import read_table
+
 FEATURES = 1 << 14
 NGRAMS = (3, 4, 5)
 MOST_LABELLED = 20_000
-HASHES = 1 << 48
 
 
 def host_of(url: str) -> Column:
@@ -64,7 +68,7 @@ def with_ngrams(df: DataFrame, host: str = "host", path: str = "path") -> DataFr
     return df.withColumn("grams", F.array_distinct(F.concat(*parts)))
 
 
-def fit_url_model(labelled: DataFrame, seed: int = 7) -> LogisticRegressionModel:
+def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit the classifier on ``labelled``: columns ``url`` and ``blocked`` (0 or 1).
 
     Rows without a label are left out. At most about ``MOST_LABELLED`` rows are used, chosen by
@@ -73,17 +77,14 @@ def fit_url_model(labelled: DataFrame, seed: int = 7) -> LogisticRegressionModel
     rows = labelled.where("blocked is not null").select(
         host_of("url").alias("host"), path_of("url").alias("path"),
         F.col("blocked").cast("double").alias("label"))
-    sizes = sorted((n, label) for label, n in rows.groupBy("label").count().collect())
-    if sum(n for n, _ in sizes) > MOST_LABELLED:
-        left, limits = MOST_LABELLED, []
-        for i, (n, label) in enumerate(sizes):
-            taken = min(n, left // (len(sizes) - i))
-            left -= taken
-            limits += [F.lit(label), F.lit(HASHES * taken // n)]
-        rows = rows.where(F.pmod(F.xxhash64("host", "path", F.lit(seed)), F.lit(HASHES))
-                          < F.create_map(*limits)[F.col("label")])
+    rows = labelled_sample(rows, "label", MOST_LABELLED, ["host", "path"])
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return LogisticRegression(regParam=0.001, maxIter=50).fit(counts.transform(with_ngrams(rows)))
+    model = LogisticRegression(regParam=0.001, maxIter=50).fit(counts.transform(with_ngrams(rows)))
+    # A fitted model refers to its session, which not every session can send to its tasks; one that
+    # was saved and loaded does not.
+    path = new_work_dir(labelled.sparkSession, "url-model")
+    model.write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(df: DataFrame, url: str, rules: Mapping[str, str],
@@ -103,3 +104,15 @@ def judge_urls(df: DataFrame, url: str, rules: Mapping[str, str],
         *keep, "host", "path", rule.alias("rule"),
         F.coalesce(ruled, F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"),
         score.alias("blocked_score"))
+
+
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The URLs labelled by hand: url, blocked (0 or 1)."""
+    rows = [(url, blocked) for blocked, urls in enumerate((ALLOWED, BLOCKED)) for url in urls]
+    return spark.createDataFrame(rows, "url string, blocked int")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL judged: page_id, host, path, rule, verdict, blocked_score."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), "url", RULES,
+                      fit_url_model(labelled_urls(spark)), keep=("page_id",))

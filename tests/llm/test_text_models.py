@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablewright.llm import extract, fingerprints, toxicity, urls
@@ -62,7 +63,32 @@ def test_toxicity_on_the_sample_labels(spark, data_root):
     rows = rows.collect()
     toxic = [r.found for r in rows if r.actual]
     clean = [r.found for r in rows if not r.actual]
-    assert np.mean(toxic) > 0.75 and np.mean(clean) < 0.01
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) < 0.01
+
+
+def test_grades_keep_rare_labels(spark):
+    """One made-up text in fifty is harsh, and only a tenth of the texts is used."""
+    rows = [r for r in graded_texts(6000, 5) if not r[2]]
+    harsh = [(10_000 + i, t, g) for i, t, g in graded_texts(200, 6) if g]
+    train = spark.createDataFrame(rows + harsh, "doc_id long, text string, grade int")
+    model = toxicity.train_grades(train, train, most=400)
+    held = spark.createDataFrame(graded_texts(400, 7), "doc_id long, text string, grade int")
+    found = held.select("grade", toxicity.toxic_column(model)["toxic"].alias("toxic")).collect()
+    assert not any(r.toxic for r in found if not r.grade)
+    assert np.mean([r.toxic for r in found if r.grade == 2]) > 0.95
+
+
+def test_fit_considers_every_feature(monkeypatch):
+    """However few features the fit starts from, it ends with the same score for each text."""
+    features = [np.array(sorted({toxicity.word_features(w.encode())[0] for w in text.split()}))
+                for _, text, _ in graded_texts(500, 8)]
+    grades = np.array([g for *_, g in graded_texts(500, 8)])
+    scores = []
+    for first in (5, 4000):
+        monkeypatch.setattr(toxicity, "FIRST_FEATURES", first)
+        model = toxicity.fit_grades(features, grades, penalty=5e-3, steps=1000)
+        scores.append([sum(model.weights.get(int(f), 0) for f in found) for found in features])
+    assert np.corrcoef(scores)[0, 1] > 0.98
 
 
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
@@ -100,6 +126,25 @@ def test_url_model_on_held_out_hosts(spark):
     assert all(r.rule is None for r in rows)
 
 
+def test_hand_labelled_urls_judge_unknown_hosts(spark):
+    """The hosts are made up; none is among the labelled ones."""
+    bad = ["grand-casino-vip.com/en/1", "pokerking.org/play", "freeporn-clips.com/de/2",
+           "cheap-pills-shop.com/en", "ads.webpush.org/banner/1", "track.newsblast.com/pixel",
+           "payday-loans-today.com/apply", "www.viagra-order.org/cart"]
+    good = ["www.harbournews.com/en/12", "blog.anna-cooks.org/bread", "wiki.oldtrains.org/page/3",
+            "physics.westcollege.edu/people", "m.shenthar.com/de/881", "ringtha.org/es/5.html"]
+    assert not {url.split("/")[0] for url in bad + good} & {
+        url.split("/")[2] for url in urls.ALLOWED + urls.BLOCKED}
+    spark.range(3).observe(Observation(), F.count("*")).collect()  # sessions may be observed
+    asked = spark.createDataFrame([("https://" + url, url in bad) for url in bad + good]
+                                  + [(None, False), ("", False)], "url string, blocked boolean")
+    model = urls.fit_url_model(urls.labelled_urls(spark))
+    rows = urls.judge_urls(asked, "url", {}, model, keep=("url", "blocked")).collect()
+    assert not any(r.verdict == "block" for r in rows if not r.blocked)
+    assert np.mean([r.verdict == "block" for r in rows if r.blocked]) >= 0.8
+    assert urls.judge_urls(asked.limit(0), "url", {}, model).collect() == []
+
+
 def test_url_model_keeps_a_rare_label(spark, monkeypatch):
     """The hosts are made up."""
     monkeypatch.setattr(urls, "MOST_LABELLED", 300)
