@@ -67,17 +67,24 @@ def test_change_stream_never_lets_an_older_change_win(spark, scratch):
     newer = (2, 1, "U", T0, 20, T0, "Ops", "m", 4, 70.0, "Ann")
     older = (1, 1, "u", T0, 10, T0, "Old", "m", 1, 10.0, "Ann")
     insert = (3, 2, "I", T0, 15, T0, "HR", "b", 3, 50.0, "Bo")
-    src, applied, ckpt = f"{scratch}/src", f"{scratch}/applied", f"{scratch}/ckpt"
-    _drop_files(spark, [[newer], [older, insert], [newer]], schema, src, 0)
-    stream_changes.run_change_upsert(spark, src, spark.createDataFrame([], schema).schema,
-                                     applied, ckpt, files_per_batch=1)
-    target = spark.createDataFrame([(1, "Sales", "a", 3, 50.0, "Ann")],
-                                   "employee_id bigint, department string, education string, "
-                                   "previous_year_rating int, avg_training_score double, "
-                                   "employee_name string")
-    got = {r["employee_id"]: (r["department"], r["last_commit_seq"])
-           for r in stream_changes.current_table(spark, target, applied).collect()}
-    assert got == {1: ("Ops", 20), 2: ("HR", 15)}
+    gone = (4, 3, "d", T0, 30, T0, None, None, None, None, None)
+    late = (5, 3, "U", T0, 25, T0, "Late", "m", 2, 20.0, "Cy")
+    src, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
+    stream_changes.create_table(spark.createDataFrame(
+        [(i, "Sales", "a", 3, 50.0, "Ann") for i in (1, 3, 4)],
+        "employee_id bigint, department string, education string, previous_year_rating int, "
+        "avg_training_score double, employee_name string"), table, buckets=3)
+
+    def run():
+        stream_changes.run_change_upsert(spark, src, spark.createDataFrame([], schema).schema,
+                                         table, ckpt, files_per_batch=1)
+        return {r["employee_id"]: (r["department"], r["last_commit_seq"])
+                for r in stream_changes.current_table(spark, table).collect()}
+
+    _drop_files(spark, [[newer, gone], [older, insert]], schema, src, 0)
+    assert run() == {1: ("Ops", 20), 2: ("HR", 15), 4: ("Sales", None)}
+    _drop_files(spark, [[late, newer]], schema, src, 2)
+    assert run() == {1: ("Ops", 20), 2: ("HR", 15), 4: ("Sales", None)}
 
 
 def test_event_dedup_with_a_redelivery_horizon_keeps_state_bounded(spark, scratch):
