@@ -65,21 +65,18 @@ def employee_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_history(changes: DataFrame) -> DataFrame:
     """Type-2 versions per employee from inserts and updates, closed by the next change.
 
-    Versions are numbered by a running count of inserts and updates in commit order, and each
-    change's successor is found by a descending scan; both scans are skew-safe, so an
-    employee with a very long history is split across tasks. A delete closes the version
-    before it and starts none.
+    One scan in commit order numbers the versions by a running count of inserts and updates and
+    finds each change's successor. It is skew-safe: an employee with a very long history is split
+    across tasks. A delete closes the version before it and starts none.
     """
     is_version = F.col("op").isin("I", "U")
-    numbered = ordered_scan(changes, "employee_id", [F.col("commit_seq")],
-                            running={"version": is_version.cast("long")})
-    closed = ordered_scan(numbered, "employee_id", [F.col("commit_seq").desc()],
-                          previous=["changed_at"])
-    return (closed.where(is_version)
+    scanned = ordered_scan(changes, "employee_id", [F.col("commit_seq")],
+                           running={"version": is_version.cast("long")}, following=["changed_at"])
+    return (scanned.where(is_version)
             .select("employee_id", F.col("version").cast("int").alias("version"), *ATTRS,
                     F.col("changed_at").alias("valid_from"),
-                    F.col("prev_changed_at").alias("valid_to"),
-                    F.col("prev_changed_at").isNull().alias("is_current")))
+                    F.col("next_changed_at").alias("valid_to"),
+                    F.col("next_changed_at").isNull().alias("is_current")))
 
 
 def employee_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -257,29 +257,25 @@ def department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     spell. ``valid_to`` is the extract date that starts the next spell (NULL for the current
     one). An employee has one spell more than the moves the transfer matrix counts for them.
 
-    A first ordered scan marks the rows that start a spell and numbers every row; a second,
-    descending scan over the spell starts only finds each spell's successor. Both scans split
-    a long history across tasks.
+    A first ordered scan marks the rows that start a spell and numbers every row; a second one,
+    over the spell starts only, numbers the spells and finds each one's successor. Both scans
+    split a long history across tasks.
     """
     scanned = ordered_scan(_canonical_rows(spark, tables_dir), "employee_id", _extract_order(),
                            previous=["department"], running={"_row": F.lit(1)})
     starts = scanned.where(F.col("prev_department").isNull()
                            | (F.col("prev_department") != F.col("department")))
     totals = scanned.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_rows"))
-    descending = [c.desc() for c in _extract_order()]
     spells = ordered_scan(starts.select("employee_id", "department", "extract_date",
                                         "loaded_at", "_row"),
-                          "employee_id", descending, previous=["extract_date", "_row"],
-                          running={"_from_end": F.lit(1)})
-    n_spells = spells.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_spells"))
-    joined = spells.join(totals, "employee_id").join(n_spells, "employee_id")
-    return joined.select(
-        "employee_id",
-        (F.col("_spells") - F.col("_from_end") + 1).cast("int").alias("spell"),
+                          "employee_id", _extract_order(), following=["extract_date", "_row"],
+                          running={"spell": F.lit(1)})
+    return spells.join(totals, "employee_id").select(
+        "employee_id", F.col("spell").cast("int").alias("spell"),
         "department", F.col("extract_date").alias("valid_from"),
-        F.col("prev_extract_date").alias("valid_to"),
-        (F.coalesce(F.col("prev__row"), F.col("_rows") + 1) - F.col("_row")).alias("n_extracts"),
-        F.col("prev_extract_date").isNull().alias("is_current"))
+        F.col("next_extract_date").alias("valid_to"),
+        (F.coalesce(F.col("next__row"), F.col("_rows") + 1) - F.col("_row")).alias("n_extracts"),
+        F.col("next_extract_date").isNull().alias("is_current"))
 
 
 def inactive_department_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,3 +134,8 @@ def test_ordered_scan_splits_a_hot_key_and_matches_windows(spark):
                     F.lead("t").over(w).alias("prev_t"))
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, ref.collect()))
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, ref.collect()))
+    # Values may be missing, also on the rows next to a cut.
+    gaps = df.withColumn("v", F.expr("nullif(v, 0)"))
+    both = ordered_scan(gaps, "k", [F.col("t")], previous=["v"], following=["v", "t"], chunks=7)
+    ref = gaps.select("k", "t", "v", F.lag("v").over(w), F.lead("v").over(w), F.lead("t").over(w))
+    assert set(map(tuple, both.collect())) == set(map(tuple, ref.collect()))
