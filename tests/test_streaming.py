@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from tablewright.schemas import EXTRACT_COLUMN_NAMES
 from tablewright.streaming import changes as stream_changes
 from tablewright.streaming import events as stream_events
+from tablewright.streaming import landing as stream_landing
 
 T0 = dt.datetime(2025, 3, 1, 9)
 EVENT_SCHEMA = ("event_id bigint, employee_id bigint, event_type string, "
@@ -87,6 +89,27 @@ def test_change_stream_never_lets_an_older_change_win(spark, scratch):
     assert run() == {1: ("Ops", 20), 2: ("HR", 15), 4: ("Sales", None)}
 
 
+def test_landing_files_share_batches_up_to_their_size(spark, scratch):
+    folder = f"{scratch}/landing".removeprefix("file:")
+    os.makedirs(folder)
+    header = ",".join(EXTRACT_COLUMN_NAMES)
+    for i in range(9):  # made-up extracts of one row each
+        with open(f"{folder}/extract_{i}.csv", "w") as fh:
+            fh.write(f"{header}\n{i},Sales,north,master,F,agency,1,30,3,4,1,0,50.5,Ann\n")
+    size = os.path.getsize(f"{folder}/extract_0.csv")
+
+    def ingest(name, **limit):
+        stream_landing.run_landing_ingest(spark, folder, f"{scratch}/{name}", f"{scratch}/{name}-bad",
+                                          f"{scratch}/{name}-checkpoint", **limit)
+        table = stream_landing.ingested_table(spark, f"{scratch}/{name}")
+        assert sorted(r["employee_id"] for r in table.collect()) == list(range(9))
+        return len([d for d in os.listdir(f"{scratch}/{name}".removeprefix("file:"))
+                    if d.startswith("batch_id=")])
+
+    assert ingest("together") == 1
+    assert ingest("limited", bytes_per_batch=3 * size) == 3
+
+
 def test_event_dedup_with_a_redelivery_horizon_keeps_state_bounded(spark, scratch):
     rows = [[_event(1, "hire"), _event(2, "exit")], [_event(1, "hire"), _event(40, "hire")],
             [_event(2, "exit"), _event(41, "exit")]]
