@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -22,6 +23,7 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringInd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import col
 from tablewright.plans.workforce import current_employees
 from tablewright.session import new_work_dir
 from tablewright.sources.tables import read_table
@@ -55,6 +57,18 @@ def _prepare(df: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(f"{c}_num") for c in NUMERIC])
 
 
+# A task of the fit holds the encoded rows of its partition.
+PARTITION_ROWS = 200_000
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of about ``PARTITION_ROWS``, whatever files they come from.
+
+    A row's values decide on its partition, so the same rows always give the same model.
+    """
+    return rows.repartition(max(1, -(-rows.count() // PARTITION_ROWS)), *map(col, rows.columns))
+
+
 @dataclass
 class RatingModel:
     model: PipelineModel
@@ -68,8 +82,9 @@ def fit_rating_model(records: DataFrame, model_path: str, seed: int = 7) -> Rati
     next to the held-out share of the most frequent rating. Reproducible for a given seed.
     The fitted pipeline is saved at ``model_path`` and the report beside it
     (``<model_path>-metrics``)."""
-    rated = _prepare(records.where(F.col("previous_year_rating").between(1, 5))) \
-        .withColumn("label", (F.col("previous_year_rating") - 1).cast("double"))
+    rated = _prepare(_dealt(records.where(F.col("previous_year_rating").between(1, 5)))) \
+        .withColumn("label", (F.col("previous_year_rating") - 1).cast("double")) \
+        .persist(StorageLevel.DISK_ONLY)
     train, held_out = rated.randomSplit([0.8, 0.2], seed=seed)
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20,
                                     maxDepth=6, seed=seed)
@@ -80,6 +95,7 @@ def fit_rating_model(records: DataFrame, model_path: str, seed: int = 7) -> Rati
     shares = held_out.groupBy("label").count().agg(
         (F.max("count") / F.sum("count")).alias("share")).first()
     majority = float(shares["share"] or 0.0)
+    rated.unpersist()
     model.write().overwrite().save(model_path)
     spark = records.sparkSession
     (spark.createDataFrame([(float(accuracy), majority, seed)],

@@ -92,6 +92,21 @@ def test_rating_model_beats_majority_and_covers_missing_rows(spark, sf01, scratc
     assert again.held_out_accuracy == fitted.held_out_accuracy
 
 
+def test_rating_model_does_not_depend_on_how_the_rows_are_split(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tablewright.plans.models.PARTITION_ROWS", 300)
+    rows = spark.range(1500).selectExpr(
+        "id AS employee_id", "concat('d', id % 7) AS department", "concat('r', id % 3) AS region",
+        "'master' AS education", "'F' AS gender", "'agency' AS recruitment_channel",
+        *[f"CAST(hash(id, '{c}') % 9 AS int) AS {c}" for c in models.NUMERIC],
+        "CAST(pmod(hash(id), 5) + 1 AS int) AS previous_year_rating")
+    sizes = [n for n, in models._dealt(rows.coalesce(1)).groupBy(F.spark_partition_id())
+             .agg(F.count("*")).select("count(1)").collect()]
+    assert len(sizes) == 5 and max(sizes) < 400
+    trees = {models.fit_rating_model(part, f"{scratch}-{i}").model.stages[-1].toDebugString.split("\n", 1)[1]
+             for i, part in enumerate([rows.coalesce(1), rows.repartition(4)])}
+    assert len(trees) == 1
+
+
 def test_incremental_ingest_appends_pending_files_once(spark, sf01, scratch):
     lines = read_table(spark, sf01, "hr_csv_lines")
     mf = read_table(spark, sf01, "load_manifest")
