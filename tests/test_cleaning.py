@@ -121,6 +121,14 @@ def test_column_profile_counts_nan_once(spark):
     assert got["t"] == (3, 1, 2, 1, 0)
 
 
+def test_column_profile_groups_each_column_by_itself(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (None, "")], "n long, v string")
+    found = column_profile(df)
+    assert [tuple(r) for r in found.collect()] == [("n", 3, 1, 2, 0, 0), ("v", 3, 0, 2, 1, 0)]
+    assert [tuple(r)[1:] for r in column_profile(df.limit(0)).collect()] == [(0, 0, 0, 0, 0)] * 2
+    assert "Expand" not in found._jdf.queryExecution().toString()  # rows with a field for each column
+
+
 def test_clean_stage_write_and_recheck(spark, scratch):
     run = run_clean_stage(edge(spark), scratch)
     assert run.rows_written == 11
