@@ -7,8 +7,8 @@ windows contain the same short phrase of smallest hash, so it is enough to look
 2. Documents are cut into blocks. Each block compiles an Aho-Corasick automaton from the recurring
    phrases its own documents hold, and streams its documents through it. The automata are thus
    shards of one, and no document meets more than its own.
-3. Only windows around the hits are compared. Within a block the earliest of equal windows stays;
-   the blocks' earliest ones are then compared with each other.
+3. Only windows whose smallest phrase is among the hits are compared. Within a block the earliest of
+   equal windows stays; the blocks' earliest ones are then compared with each other.
 """
 
 from __future__ import annotations
@@ -124,13 +124,17 @@ def automaton(a: np.ndarray, b: np.ndarray):
     return machine
 
 
-def windows_near(hits: list[int], n: int) -> np.ndarray:
-    """Starts of the windows that contain a phrase ending at one of ``hits``, in ``n`` words."""
-    ends = np.array(hits)
-    change = np.zeros(n + 1, np.int32)
-    np.add.at(change, np.maximum(ends - WINDOW + 1, 0), 1)
-    np.add.at(change, np.maximum(np.minimum(ends - PHRASE + 1, n - WINDOW) + 1, 0), -1)
-    return np.flatnonzero(np.cumsum(change[:n - WINDOW + 1]) > 0)
+def windows_at(hits: list[int], hashes: np.ndarray) -> np.ndarray:
+    """Starts of the windows whose phrase of smallest hash ends at one of ``hits``.
+
+    Equal windows have the same such phrase, so a window with another one has no equal.
+    """
+    keys = window_hashes(hashes, PHRASE)
+    found = np.full(len(keys), np.iinfo(np.uint64).max)
+    at = np.array(hits) - PHRASE + 1
+    found[at] = keys[at]
+    width = WINDOW - PHRASE + 1
+    return np.flatnonzero(sliding_smallest(found, width) == sliding_smallest(keys, width))
 
 
 def without_windows(text: bytes, starts: list[int]) -> tuple[bytes, int]:
@@ -193,7 +197,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 own = word_hashes(words)
                 hits = [end // LETTERS for end, _ in machine.iter(letters(phrase_words(own)))]
                 if hits:
-                    starts = windows_near(hits, len(words))
+                    starts = windows_at(hits, own)
                     windows.append(window_hashes(own, WINDOW)[starts])
             found.append(starts)
         # The earliest of equal windows: rows of one doc_id share a rank.

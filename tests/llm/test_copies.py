@@ -7,8 +7,9 @@ import hashlib
 import numpy as np
 import pytest
 
+from tablewright.llm.common import window_hashes
 from tablewright.llm.near_copies import block_keys, near_copies, one_of_each
-from tablewright.llm.repeats import remove_repeats, repeated_passages
+from tablewright.llm.repeats import PHRASE, WINDOW, remove_repeats, repeated_passages, windows_at
 
 from .corpus import as_rows, documents
 
@@ -85,6 +86,14 @@ def test_repeats_match_every_window(spark):
     assert sum(r[2] for r in expected) > 500
 
 
+def test_only_windows_with_a_recurring_smallest_phrase_are_compared():
+    hashes = np.random.default_rng(3).integers(0, 1 << 62, 300).astype(np.uint64)
+    keys, hits = window_hashes(hashes, PHRASE), [40, 41, 90, 200, 299]
+    expected = [s for s in range(len(hashes) - WINDOW + 1)
+                if s + int(np.argmin(keys[s:s + WINDOW - PHRASE + 1])) + PHRASE - 1 in hits]
+    assert windows_at(hits, hashes).tolist() == expected
+
+
 def test_repeats_across_blocks_of_texts_that_share_a_doc_id(spark, monkeypatch):
     monkeypatch.setattr("tablewright.llm.repeats.BLOCK_BYTES", 2000)
     passages = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
